@@ -27,6 +27,11 @@ from pyspark.sql import functions as F
 from quire.functions.text import line_terms
 
 
+def line_terms_col() -> Column:
+    """Terms of the ``line`` column, as an array."""
+    return line_terms(F.col("line"))
+
+
 def tokenize(lines: DataFrame) -> DataFrame:
     """Split every line into terms: one (doc_id, term) row per term occurrence."""
     return lines.select("doc_id", F.explode(line_terms(F.col("line"))).alias("term"))

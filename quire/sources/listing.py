@@ -64,20 +64,21 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 def file_texts(files: DataFrame) -> DataFrame:
-    """Decoded text of every visible file: (file_id, path, doc_id, text)."""
+    """Decoded text of every visible file: (file_id, collection_id, path, doc_id, text)."""
     return spread(files).select(
-        "file_id", "path", "doc_id", decode_utf8(F.col("content")).alias("text")
+        "file_id", "collection_id", "path", "doc_id", decode_utf8(F.col("content")).alias("text")
     )
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line occurrence: (file_id, path, doc_id, line_no, line).
+    """One row per line occurrence: (file_id, collection_id, path, doc_id, line_no, line).
 
     ``line_no`` counts from 0 within the file. Zero-byte and NULL files give no rows.
     """
     texts = file_texts(files)
     return texts.select(
         "file_id",
+        "collection_id",
         "path",
         "doc_id",
         F.posexplode(split_lines(F.col("text"))).alias("line_no", "line"),
