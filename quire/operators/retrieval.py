@@ -39,18 +39,20 @@ def query_match(index: DataFrame, q: str | None) -> DataFrame:
     )
 
 
-def ordered_sum(term: str = "term", weight: str = "w"):
-    """Aggregate adding ``weight`` in ``term`` order, so a score's last bits never depend on
-    how the matches were partitioned. A document has at most one match per query term,
-    so the list it collects is bounded by the query's length."""
-    parts = F.sort_array(F.collect_list(F.struct(F.col(term).alias("t"), F.col(weight).alias("w"))))
-    return F.aggregate(parts, F.lit(0.0), lambda acc, x: acc + x["w"])
+def exact_sum(weight: str = "w"):
+    """Sum of ``weight`` whose last bits never depend on how the rows were partitioned.
+
+    Each weight is rounded to 18 decimal places and added as an exact decimal, which is
+    associative, then turned back into a double. Scores stay far below the 10^20 the
+    decimal type can hold.
+    """
+    return F.sum(F.col(weight).cast("decimal(38,18)")).cast("double")
 
 
 def search(matches: DataFrame) -> DataFrame:
     """Score every matching document: (doc_id, score = sum of tfidf * qtf)."""
     weighted = matches.withColumn("w", F.col("tfidf") * F.col("qtf"))
-    return weighted.groupBy("doc_id").agg(ordered_sum().alias("score"))
+    return weighted.groupBy("doc_id").agg(exact_sum().alias("score"))
 
 
 def rank(scores: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def search_many(index: DataFrame, queries: DataFrame, key: str, text: str = "que
     terms = query_terms(queries, key, text)
     matches = terms.join(index.select("term", "doc_id", "tfidf"), "term")
     weighted = matches.withColumn("w", F.col("tfidf") * F.col("qtf"))
-    return weighted.groupBy(key, "doc_id").agg(ordered_sum().alias("score"))
+    return weighted.groupBy(key, "doc_id").agg(exact_sum().alias("score"))
 
 
 def top_k_many(scores: DataFrame, key: str, k: int) -> DataFrame:
