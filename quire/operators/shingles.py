@@ -35,13 +35,16 @@ def file_shingles(texts: DataFrame) -> DataFrame:
     return with_terms.select("file_id", "path", F.array_sort(F.array_distinct(hashes)).alias("shingles"))
 
 
+def _seeded_hash(seed: int):
+    """One MinHash function: a one-argument lambda (a second argument would be the index)."""
+    return lambda x: F.xxhash64(x, F.lit(seed))
+
+
 def near_duplicate_pairs(shingled: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(path_a, path_b, est_jaccard) for file pairs whose shingle sets are nearly equal."""
     keyed = shingled.select("path", "shingles", F.xxhash64("shingles").alias("set_id"))
     sets = keyed.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    signature = F.array(
-        *[F.array_min(F.transform("shingles", lambda x, s=seed: F.xxhash64(x, F.lit(s)))) for seed in range(BANDS * ROWS)]
-    )
+    signature = F.array(*[F.array_min(F.transform("shingles", _seeded_hash(seed))) for seed in range(BANDS * ROWS)])
     signed = sets.select("set_id", signature.alias("_sig"))
     bands = signed.select(
         "set_id",

@@ -81,3 +81,62 @@ def search(weights, q: str) -> dict[str, float]:
 
 def ranked(scores: dict[str, float]) -> list[tuple[str, float]]:
     return sorted(scores.items(), key=lambda kv: (-round(kv[1], 9), kv[0].encode("utf-8")))
+
+
+def skey(s: str) -> bytes:
+    return s.encode("utf-8")
+
+
+def corpus_of(rows, keep=lambda row: True):
+    docs: dict[str, list[str]] = defaultdict(list)
+    for name, row in visible(rows):
+        if keep(row):
+            docs[name].extend(lines_of(row["content"]))
+    return docs
+
+
+def weights_of(docs):
+    return tfidf(docs)
+
+
+def top_k_search(weights, q: str, k: int):
+    return ranked(search(weights, q))[:k]
+
+
+def utf8_faults(data: bytes):
+    starts = []
+    i = 0
+    while True:
+        try:
+            data[i:].decode("utf-8")
+            break
+        except UnicodeDecodeError as err:
+            starts.append(i + err.start)
+            i = i + err.end
+    return starts
+
+
+def jaccard(a: set, b: set) -> float:
+    return len(a & b) / len(a | b)
+
+
+def shingles(lines) -> set:
+    terms = [t for line in lines for t in terms_of_line(line)]
+    return {tuple(terms[i : i + 5]) for i in range(len(terms) - 4)}
+
+
+def cosine_top(weights, doc, k=10):
+    vec = defaultdict(dict)
+    for (t, d), w in weights.items():
+        vec[d][t] = w
+    norm = {d: math.sqrt(sum(w * w for w in v.values())) for d, v in vec.items()}
+    if doc not in vec:
+        return []
+    out = {}
+    for d, v in vec.items():
+        if d == doc:
+            continue
+        dot = sum(w * vec[doc].get(t, 0.0) for t, w in v.items())
+        if dot > 0:
+            out[d] = dot / (norm[d] * norm[doc])
+    return sorted(out.items(), key=lambda kv: (-round(kv[1], 9), skey(kv[0])))[:k]
