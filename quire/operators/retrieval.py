@@ -39,14 +39,19 @@ def query_match(index: DataFrame, q: str | None) -> DataFrame:
     )
 
 
+SUM_SCALE = 2.0**44
+
+
 def exact_sum(weight: str = "w"):
-    """Sum of ``weight`` whose last bits never depend on how the rows were partitioned.
+    """Sum of ``weight`` whose bits never depend on how the rows were partitioned.
 
-    Each weight is rounded to 18 decimal places and added as an exact decimal, which is
-    associative, then turned back into a double. Scores stay far below the 10^20 the
-    decimal type can hold.
+    Each weight is rounded to a multiple of 2^-44 (an error below 3e-14) and the
+    multiples are added as 64-bit integers, which is exact and associative, then scaled
+    back. Floating-point sums instead change in their last bits with the order of
+    addition, which would make the same query score differently from the corpus and
+    from a stored index, or in batch and in a stream.
     """
-    return F.sum(F.col(weight).cast("decimal(38,18)")).cast("double")
+    return (F.sum(F.round(F.col(weight) * F.lit(SUM_SCALE)).cast("bigint")) / F.lit(SUM_SCALE)).cast("double")
 
 
 def search(matches: DataFrame) -> DataFrame:
