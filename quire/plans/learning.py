@@ -58,3 +58,90 @@ def topic_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None =
     save_snapshot(root, {"weights": weights, "constants": constants, "evaluation": accuracy})
     print(f"topic_classifier held-out accuracy: {accuracy.first().held_out_accuracy}")
     return predicted
+
+
+def judged_candidates(spark: SparkSession, tables_dir: str, depth: int = 100) -> DataFrame:
+    """Top ``depth`` tf-idf results of every judged query with ranking features and grades.
+
+    Returns query_text, pos, doc_id, score, top_score, matched, n_query_terms, n_tokens
+    and rel (the largest consolidated mean grade among judged files of that name, NULL
+    when unjudged).
+    """
+    from quire.functions.text import base_name, query_term_array
+    from quire.operators import retrieval
+    from quire.operators.ordering import first_per_group, score_order
+    from quire.plans.corpus import counts_of
+    from quire.plans.evaluation import consolidate, judgments
+
+    files = corpus_files(spark, tables_dir)
+    index = corpus_index(spark, tables_dir)
+    raw = judgments(spark, tables_dir)
+    queries = raw.select("query_text").distinct()
+    terms = (
+        queries.select("query_text", F.explode(query_term_array(F.col("query_text"))).alias("term"))
+        .groupBy("query_text", "term")
+        .agg(F.count(F.lit(1)).alias("qtf"))
+    )
+    n_terms = terms.groupBy("query_text").agg(F.count(F.lit(1)).alias("n_query_terms"))
+    matches = terms.join(index.select("term", "doc_id", "tfidf"), "term").withColumn("w", F.col("tfidf") * F.col("qtf"))
+    scores = matches.groupBy("query_text", "doc_id").agg(
+        retrieval.exact_sum().alias("score"), F.count(F.lit(1)).alias("matched")
+    )
+    top = first_per_group(scores, ["query_text"], score_order(), depth)
+    best = top.where(F.col("pos") == 1).select("query_text", F.col("score").alias("top_score"))
+    lengths = counts_of(files).groupBy("doc_id").agg(F.sum("cnt").alias("n_tokens"))
+    summary = consolidate(raw)
+    rel = summary.groupBy("query_text", base_name(F.col("path")).alias("doc_id")).agg(F.max("mean_grade").alias("rel"))
+    return (
+        top.join(best, "query_text")
+        .join(n_terms, "query_text")
+        .join(lengths, "doc_id", "left")
+        .join(rel, ["query_text", "doc_id"], "left")
+        .fillna({"n_tokens": 0})
+    )
+
+
+def _ndcg(ranked: DataFrame, order: list, rel_all: DataFrame, k: int = 10) -> DataFrame:
+    from pyspark.sql import Window
+
+    pos = F.row_number().over(Window.partitionBy("query_text").orderBy(*order))
+    top = ranked.withColumn("_p", pos).where(F.col("_p") <= k)
+    gain = (F.pow(F.lit(2.0), F.coalesce("rel", F.lit(0.0))) - 1) / F.log2(F.col("_p") + 1)
+    dcg = top.groupBy("query_text").agg(F.sum(gain).alias("dcg"))
+    ipos = F.row_number().over(Window.partitionBy("query_text").orderBy(F.col("rel").desc(), F.col("doc_id")))
+    ideal = rel_all.withColumn("_p", ipos).where(F.col("_p") <= k)
+    idcg = ideal.groupBy("query_text").agg(F.sum(gain).alias("idcg"))
+    return dcg.join(idcg, "query_text").where(F.col("idcg") > 0).select("query_text", (F.col("dcg") / F.col("idcg")).alias("ndcg"))
+
+
+def learned_ranker(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Re-rank each judged query's top 100 tf-idf results with a model fitted to the grades.
+
+    A fifth of the judged queries, chosen by a hash of the text, is held out of the
+    fit; nDCG@10 of the tf-idf order and of the learned order on those queries is
+    printed and stored with the model weights. Returns (query_text, pos, doc_id,
+    learned_score, tfidf_score, held_out).
+    """
+    from quire.operators import ranker
+    from quire.operators.ordering import first_per_group
+
+    learning_rows = judged_candidates(spark, tables_dir).select("*", *ranker.feature_columns()).checkpoint(eager=True)
+    held_out = F.pmod(F.xxhash64("query_text"), F.lit(5)) == 0
+    # Unjudged candidates count as not relevant, as they do in the evaluation.
+    train = learning_rows.where(~held_out).withColumn("_grade", F.coalesce("rel", F.lit(0.0)))
+    weights = ranker.fit(train, "_grade")
+    scored = learning_rows.withColumn("learned_score", ranker.predict(learning_rows, weights))
+    order = [F.round("learned_score", 9).desc(), F.col("score").desc(), F.col("doc_id").asc()]
+    reranked = first_per_group(scored, ["query_text"], order, 1 << 30)
+    test = scored.where(held_out)
+    rel_all = test.where(F.col("rel").isNotNull()).select("query_text", "doc_id", "rel")
+    before = _ndcg(test, [F.round("score", 9).desc(), F.col("doc_id")], rel_all).agg(F.avg("ndcg")).first()[0]
+    after = _ndcg(test, order, rel_all).agg(F.avg("ndcg")).first()[0]
+    print(f"learned_ranker held-out nDCG@10: tf-idf {before}, learned {after}")
+    root = out_dir or fresh_dir(spark, "ranker")
+    model = spark.createDataFrame(list(zip(ranker.FEATURES, weights)), "feature STRING, weight DOUBLE")
+    report = spark.createDataFrame([(before, after)], "tfidf_ndcg_at_10 DOUBLE, learned_ndcg_at_10 DOUBLE")
+    save_snapshot(root, {"model": model, "evaluation": report})
+    return reranked.select(
+        "query_text", "pos", "doc_id", "learned_score", F.col("score").alias("tfidf_score"), held_out.alias("held_out")
+    )
