@@ -208,6 +208,61 @@ def test_similarity_and_vectors(spark, scale, scratch):
     assert similarity.more_like_this(spark, tables(scale), "no such document").count() == 0
 
 
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("block_docs", [4, 2048])
+def test_similar_documents_equal_brute_force(spark, scale, block_docs):
+    weights = brute.tfidf(brute.corpus(listing(scale)))
+    got = defaultdict(list)
+    for r in similarity.similar_documents(spark, tables(scale), block_docs=block_docs).collect():
+        got[r.doc_id].append(r)
+    for doc in {d for _, d in weights}:
+        want = brute.cosine_top(weights, doc, 5)
+        rows = sorted(got.pop(doc, []), key=lambda r: r.pos)
+        assert [r.pos for r in rows] == list(range(1, len(want) + 1))
+        assert [r.other_doc_id for r in rows] == [d for d, _ in want]
+        assert all(close(r.cosine, c) for r, (_, c) in zip(rows, want))
+    assert not got
+
+
+def test_block_kernel_chunks_agree(monkeypatch):
+    import pandas as pd
+
+    from quire.operators import similarity as sim
+
+    # Two blocks of made-up documents: a term in all of them, mid and rare terms, ties.
+    rows = []
+    for i in range(12):
+        blk = i % 2
+        rows.append((f"d{i:02}", "common", 1.0 + i % 3, blk))
+        rows.append((f"d{i:02}", f"mid{i % 4}", 2.0, blk))
+        if i % 5 == 0:
+            rows.append((f"d{i:02}", "rare", 3.0, blk))
+    pdf = pd.DataFrame(rows, columns=["doc_id", "term", "w", "blk"]).assign(lo=0, hi=1)
+    vec = defaultdict(dict)
+    for d, t, w, _ in rows:
+        vec[d][t] = w
+
+    def brute_best(doc, others):
+        n = lambda v: math.sqrt(sum(x * x for x in v.values()))
+        cos = {o: sum(w * vec[o].get(t, 0.0) for t, w in vec[doc].items()) / (n(vec[doc]) * n(vec[o])) for o in others}
+        return sorted(((o, c) for o, c in cos.items() if c > 0), key=lambda oc: (-round(oc[1], 9), oc[0]))[:3]
+
+    def check(out):
+        for doc, part in out.groupby("doc_id"):
+            others = [d for d, _, _, b in rows if b != int(doc[1:]) % 2]
+            want = brute_best(doc, sorted(set(others)))
+            got = part.sort_values(["rounded", "other_doc_id"], ascending=[False, True])
+            assert list(got["other_doc_id"]) == [o for o, _ in want]
+            assert all(close(a, b) for a, (_, b) in zip(got["cosine"], want))
+
+    check(sim._block_scores(pdf, 3))
+    for share, cells, chunk in [(0.0, 2, 1), (2.0, 8_000_000, 3), (0.3, 12, 5)]:
+        monkeypatch.setattr(sim, "DENSE_SHARE", share)
+        monkeypatch.setattr(sim, "DENSE_CELLS", cells)
+        monkeypatch.setattr(sim, "PAIR_CHUNK", chunk)
+        check(sim._block_scores(pdf, 3))
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_near_duplicates_meet_their_bounds(spark, scale):
     sets = {}
