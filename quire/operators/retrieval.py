@@ -51,7 +51,7 @@ def exact_sum(weight: str = "w"):
     addition, which would make the same query score differently from the corpus and
     from a stored index, or in batch and in a stream.
     """
-    return (F.sum(F.round(F.col(weight) * F.lit(SUM_SCALE)).cast("bigint")) / F.lit(SUM_SCALE)).cast("double")
+    return (F.sum(F.rint(F.col(weight) * F.lit(SUM_SCALE)).cast("bigint")) / F.lit(SUM_SCALE)).cast("double")
 
 
 def search(matches: DataFrame) -> DataFrame:
