@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.staging import stage
+
 #: Everything but ASCII letters and digits and non-ASCII characters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -133,3 +135,14 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
         )
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without those that repeat a window of a benchmark item."""
+    rows = stage(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")),
+        "decontaminate",
+    )
+    found = find_benchmark_words(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("row"))
+    return rows.join(hit, "row", "left_anti").select("doc.*")

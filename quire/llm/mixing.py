@@ -147,3 +147,17 @@ def mix_sources(
     return ranked.join(quotas, chosen).select(
         "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")
     )
+
+
+def draw_mix(docs: DataFrame) -> DataFrame:
+    """The documents that ``mix_sources`` takes, with ``copies`` and its other columns.
+
+    Documents that share id, source and size are taken equally often.
+    """
+    added = ["size", "source_size", "target", "copies", "taken"]
+    mix = mix_sources(docs).where("copies > 0").groupBy("doc_id", "source", "size")
+    mix = mix.agg(*[F.max(c).alias(c) for c in added[1:]]).withColumnsRenamed({"doc_id": "_id", "source": "_source"})
+    size = F.coalesce(F.regexp_count(docs["text"], F.lit(TOKEN)), F.lit(0))
+    same = docs["doc_id"].eqNullSafe(mix["_id"]) & docs["source"].eqNullSafe(mix["_source"]) & (size == mix["size"])
+    kept = [docs[c] for c in docs.columns if c not in added]
+    return docs.join(mix, same).select(*kept, *[mix[c] for c in added])

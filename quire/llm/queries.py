@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, exact_dedup, mixing, secrets
+from quire.llm import decontaminate, exact_dedup, language, licenses, mixing, near_dups, quality, secrets, url_filter
+from quire.llm.sampling import crc_fold
 from quire.sources.tables import table_path
 
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
@@ -56,3 +65,39 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.span_text(known), 256).alias("base_sha256"),
         secrets.span_text(F.col("spans")).alias("spans"),
     )
+
+
+def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four folds."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    trees = language.train_languages(docs.where(crc_fold(F.col("doc_id"), 4) != 2))
+    found = language.identify_language(docs.select("doc_id", "text"), trees)
+    return found.select("doc_id", (crc_fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and the one that stays."""
+    return near_dups.near_duplicates(documents(spark, tables_dir)).drop("node")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from two of three folds of the labels."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    model = quality.train_quality(docs, labels.where(crc_fold(F.col("doc_id"), 3) != 1))
+    return quality.score_quality(docs, model).select(
+        "doc_id",
+        (crc_fold(F.col("doc_id"), 3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its address and its aliases."""
+    return url_filter.filter_urls(spark.read.parquet(table_path(tables_dir, "pages")), URL_RULES)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document states."""
+    return licenses.scan_licenses(documents(spark, tables_dir))
