@@ -24,15 +24,25 @@ TRAINING_DOCS = 400
 MAX_CONTEXTS = 50_000
 UNKNOWN = "und"
 #: Bits per byte from which a text is noise rather than any of the known languages.
-NOISE_BITS = 5.0
+NOISE_BITS = 5.5
 
 #: ASCII characters other than letters say little about the language: they count as spaces.
 _FOLD = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint8)
+_DIGITS = np.array([48 <= b <= 57 for b in range(256)])
 
 
 def letters(text: str) -> np.ndarray:
-    """Lower-cased UTF-8 bytes with each run of non-letters as one space."""
-    codes = _FOLD[np.frombuffer(b"   " + text.lower().encode("utf-8", "replace") + b" ", dtype=np.uint8)]
+    """Lower-cased UTF-8 bytes with each run of non-letters as one space.
+
+    Strings of letters with digits among them, such as keys, are no words of a language.
+    """
+    raw = np.frombuffer(b"   " + text.lower().encode("utf-8", "replace") + b" ", dtype=np.uint8)
+    codes, digits = _FOLD[raw], _DIGITS[raw]
+    if digits.any():
+        string = np.cumsum((codes == 32) & ~digits)
+        mixed = np.zeros(int(string[-1]) + 1, dtype=bool)
+        mixed[string[digits]] = True
+        codes[mixed[string]] = 32
     keep = np.ones(len(codes), dtype=bool)
     keep[ORDER:] = (codes[ORDER:] != 32) | (codes[ORDER - 1 : -1] != 32)
     return codes[keep]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, exact_dedup, language, licenses, mixing, near_dups, quality, secrets, url_filter
+from quire.llm import decontaminate, exact_dedup, language, licenses, mixing, near_dups, quality, repeats, secrets, url_filter
 from quire.llm.sampling import crc_fold
 from quire.sources.tables import table_path
 
@@ -101,3 +101,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document states."""
     return licenses.scan_licenses(documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without passages that occur elsewhere."""
+    return repeats.remove_repeats(documents(spark, tables_dir), with_text=False)
