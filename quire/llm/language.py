@@ -93,11 +93,13 @@ def grow_trees(grams: pd.DataFrame) -> ContextTrees:
     them distinct, a seen byte has count / (n + q) and all others share q / (n + q).
     """
     languages = sorted(grams["lang"].unique())
+    if not languages:
+        return ContextTrees([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     codes = grams["gram"].to_numpy(np.int64)
-    seen = np.unique(np.concatenate([codes >> 8 * back & 255 for back in range(ORDER + 1)])) if len(codes) else codes
+    seen = np.unique(np.concatenate([codes >> 8 * back & 255 for back in range(ORDER + 1)]))
     symbols = np.zeros(256, dtype=np.int64)
     symbols[seen] = np.arange(1, len(seen) + 1)
-    size, lang = len(seen) + 1, np.searchsorted(languages, grams["lang"]) if languages else codes
+    size, lang = len(seen) + 1, np.searchsorted(languages, grams["lang"])
     past = [symbols[codes >> 8 * back & 255] for back in range(ORDER + 1)]
     shares, nodes = np.full((1, size, len(languages)), 1.0 / size), np.zeros(1, dtype=np.int64)
     for order in range(ORDER + 1):

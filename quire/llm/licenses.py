@@ -93,7 +93,7 @@ class LicenseModel:
 
     def probabilities(self, paragraphs: Sequence[bytes]) -> np.ndarray:
         grams, owner = paragraph_grams(paragraphs)
-        sums = np.stack([np.bincount(owner, w, minlength=len(paragraphs)) for w in self.weights[:, grams]], axis=1)
+        sums = np.stack([np.bincount(owner, w, minlength=len(paragraphs)) for w in self.weights[:, grams]], axis=1).astype(float)
         sums /= np.maximum(np.bincount(owner, minlength=len(paragraphs)), 1)[:, None] ** 0.5
         sums = np.exp(sums - sums.max(axis=1, keepdims=True))
         return sums / sums.sum(axis=1, keepdims=True)

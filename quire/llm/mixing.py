@@ -20,24 +20,27 @@ from quire.llm.staging import stage
 TOKEN = r"[^\x20\x09-\x0D]+"
 #: Groups of one source and length are ranked in this many parts, so none meets in one task.
 PARTS = 256
-#: Remaining tokens at which the knapsack takes over from longest-first filling.
+#: Remaining tokens at which the knapsack takes over from filling length by length.
 KNAPSACK_TOKENS = 1 << 15
 
 
 def knapsack(lengths: Sequence[int], counts: Sequence[int], budget: int) -> dict[int, int]:
-    """How many documents of each length to take so their sum comes closest below ``budget``.
+    """How many documents of each length to take so that their sum comes closest to ``budget``.
 
     Reachable sums are bits of an integer; counts are split into powers of two.
     """
-    full, reached, steps = (1 << (budget + 1)) - 1, 1, []
+    full, reached, steps = (1 << (2 * budget + 1)) - 1, 1, []
     for length, count in zip(lengths, counts):
         part = 1
-        while count > 0 and length * min(part, count) <= budget and not reached >> budget & 1:
+        while count > 0 and length * min(part, count) <= 2 * budget and not reached >> budget & 1:
             part = min(part, count)
             steps.append((reached, length, part))
             reached |= reached << length * part & full
             count, part = count - part, part * 2
-    total, taken = reached.bit_length() - 1, {}
+    above, below = reached >> budget, reached & ((1 << (budget + 1)) - 1)
+    total, taken = below.bit_length() - 1, {}
+    if above and (above & -above).bit_length() - 1 < budget - total:
+        total = budget + (above & -above).bit_length() - 1
     for before, length, part in reversed(steps):
         if not before >> total & 1:
             total -= length * part
@@ -45,21 +48,24 @@ def knapsack(lengths: Sequence[int], counts: Sequence[int], budget: int) -> dict
     return taken
 
 
-def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Documents to take of each length, at most ``counts``, for a sum next to ``budget``."""
+def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 17) -> np.ndarray:
+    """Documents to take of each length, at most ``counts``, for a sum next to ``budget``.
+
+    Every length first gives its even share; what rounding leaves is filled in a seeded
+    order of the lengths, so long and short documents are taken alike.
+    """
     total = int((lengths * counts).sum())
     if budget <= 0 or total == 0:
         return np.zeros_like(counts)
     taken = np.array([int(c) * budget // total for c in counts], dtype=np.int64)
     left = budget - int((lengths * taken).sum())
-    for i in np.argsort(-lengths, kind="stable"):
+    order = [int(i) for i in np.random.default_rng(seed).permutation(len(lengths)) if lengths[i] > 0]
+    for i in order:
         if left <= KNAPSACK_TOKENS:
             break
-        if lengths[i] > 0:
-            more = min(int(counts[i] - taken[i]), (left - KNAPSACK_TOKENS) // int(lengths[i]) + 1, left // int(lengths[i]))
-            taken[i] += more
-            left -= more * int(lengths[i])
-    order = [i for i in np.argsort(-lengths, kind="stable") if lengths[i] > 0 and counts[i] > taken[i]]
+        more = min(int(counts[i] - taken[i]), left // int(lengths[i]), (left - KNAPSACK_TOKENS) // int(lengths[i]) + 1)
+        taken[i] += more
+        left -= more * int(lengths[i])
     extra = knapsack([int(lengths[i]) for i in order], [int(counts[i] - taken[i]) for i in order], left)
     return taken + np.array([extra.get(int(n), 0) for n in lengths], dtype=np.int64)
 

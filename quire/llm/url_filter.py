@@ -85,7 +85,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> Data
     url = F.col("url")
     targets = F.array_compact(F.concat(F.array(plain_address(url)), declared_targets(url, F.col("html"))))
     known = stage(pages.select("page_id", "url", targets.alias("targets")), "page-links")
-    links = known.select(F.col("url").alias("a"), F.explode("targets").alias("b"))
+    links = known.select(F.col("url").alias("a"), F.explode("targets").alias("b")).distinct()
+    links = stage(links.unionAll(links.select("b", plain_address(F.col("b")))).where("a IS NOT NULL AND b IS NOT NULL"), "links")
     places = links.select(F.col("a").alias("url")).unionAll(links.select("b")).distinct()
     listed = pages.sparkSession.createDataFrame(list(rules), "verdict STRING, host STRING, path STRING")
     ruled = stage(match_rules(places, listed), "ruled-urls")
