@@ -22,8 +22,11 @@ from quire.llm.wordhash import chunks, mix, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 25 bands of 5 places: a pair at the limit of 0.8 shares one with probability 0.99995.
-BANDS, ROWS = 25, 5
+#: 40 bands of 8 places: a pair at the limit of 0.8 shares one with probability 0.9994,
+#: one of similarity 0.5 with 0.14.
+BANDS, ROWS = 40, 8
+#: Texts of each bucket that all others there are compared with first.
+CENTERS = 2
 
 _LEVEL, _POINT, _PLACE = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xABC98388FB8FAC03)
 _HALF = np.uint64(32)
@@ -111,6 +114,32 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(_keep_similar, pairs.select("a", "b").schema)
 
 
+def with_centers(buckets: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
+    """Pairs of each text with one of another class in its buckets.
+
+    A seeded order of all texts picks them, so that buckets of one group mostly agree.
+    """
+    named = buckets.join(classes, "node")
+    first = F.min(F.struct(F.xxhash64(F.lit(attempt), "node").alias("order"), "node", "component")).alias("center")
+    centers = named.groupBy("band").agg(first).select("band", F.col("center.node").alias("b"), F.col("center.component").alias("of_b"))
+    return named.join(centers, "band").where("component <> of_b").select(F.col("node").alias("a"), "b").distinct()
+
+
+def across_classes(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of texts outside the largest class of a bucket with all of other classes there."""
+    named = buckets.join(classes, "node")
+    largest = (
+        named.groupBy("band", "component").agg(F.count("*").alias("n"))
+        .groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("classes"))
+        .where("classes > 1").select("band", F.col("top.component").alias("largest"))
+    )
+    mixed = named.join(largest, "band")
+    apart = mixed.where("component <> largest").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
+    others = mixed.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"), "largest")
+    # Of two texts outside the largest class, the smaller one asks.
+    return apart.join(others, "band").where("of_a <> of_b AND (of_b = largest OR a < b)").select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The class of near-duplicates of each document in ``docs`` (``doc_id``, ``text``).
 
@@ -119,10 +148,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words is one shingle. Null counts as empty; texts without words only match
     identical ones. Repeated rows each get a row.
 
-    In a band's bucket, texts are first compared with one of them. Classes found that
-    way need no more pairs; texts outside the largest class of their bucket are then
-    compared with all others there, so no shared band is left unexamined and a large
-    group of copies costs one comparison per member.
+    In a band's bucket, texts are compared with one of them. What that links needs no
+    more pairs; buckets that still hold several classes take a second text to compare
+    with. At last, texts outside the largest class of
+    their bucket are compared with all of other classes there. So no shared band is
+    left unexamined, and a large group of copies costs a few comparisons per member.
 
     Returns ``doc_id``, ``node`` (digest of the text), ``class_id`` (smallest ``doc_id``
     of the class), ``class_size`` and ``kept`` (true for the document with that id;
@@ -132,33 +162,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.unhex(F.md5(text)).alias("node"), text.alias("text"))
     signed = stage(texts.mapInPandas(_band_rows, "doc_id BIGINT, node BINARY, bands ARRAY<BIGINT>"), "signatures")
     bands = signed.dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
-    centers = bands.groupBy("band").agg(F.min("node").alias("center"), F.count("*").alias("n")).where("n > 1")
-    buckets = stage(bands.join(centers.drop("n"), "band"), "buckets")
-    unique = texts.groupBy("node").agg(F.first("text").alias("text"))
-
-    pairs = buckets.where("node <> center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct()
-    links = stage(similar_pairs(pairs, unique), "similar")
-    classes = connected_components(links)
-
-    named = buckets.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = (
-        named.groupBy("band", "component").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("classes"))
-        .where("classes > 1").select("band", F.col("top.component").alias("largest"))
-    )
-    mixed = named.join(largest, "band")
-    apart = mixed.where("component <> largest and node <> center").select(
-        "band", F.col("node").alias("a"), F.col("component").alias("of_a")
-    )
-    others = mixed.where("node <> center").select("band", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    rest = stage(
-        apart.join(others, "band").where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-        "rest",
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    buckets = stage(bands.join(shared, "band"), "buckets")
+    involved = buckets.select("node").distinct()
+    unique = stage(
+        texts.groupBy("node").agg(F.first("text").alias("text")).join(involved, "node").select("node", "text"), "bucket-texts"
     )
+
+    links, classes = None, involved.select("node", F.col("node").alias("component"))
+    for attempt in range(CENTERS):
+        found = stage(similar_pairs(with_centers(buckets, classes, attempt), unique), "similar")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionAll(found)
+        classes = involved.join(connected_components(links), "node", "left").select(
+            "node", F.coalesce("component", "node").alias("component")
+        )
+    rest = stage(similar_pairs(across_classes(buckets, classes), unique), "similar")
     if not rest.isEmpty():
-        more = stage(similar_pairs(rest, unique), "similar")
-        if not more.isEmpty():
-            classes = connected_components(links.unionAll(more))
+        classes = connected_components(rest if links is None else links.unionAll(rest))
 
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
     nodes = (
