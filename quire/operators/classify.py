@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_TOPICS = 1000
-
 
 def train(file_terms: DataFrame, labels: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """Model from (path, term, cnt) and (path, topic): (term, topic, weight) and per-topic constants.
@@ -41,12 +39,10 @@ def train(file_terms: DataFrame, labels: DataFrame, alpha: float = 1.0) -> tuple
 
 def predict(file_terms: DataFrame, weights: DataFrame, constants: DataFrame) -> DataFrame:
     """Most likely topic of every file with terms: (path, topic), ties by topic name."""
-    topics = constants.orderBy("topic").collect()
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"more than {MAX_TOPICS} topics")
-    base_rows = F.array(*[F.struct(F.lit(t.topic).alias("topic"), F.lit(t.prior).alias("prior"), F.lit(t.unseen).alias("unseen")) for t in topics])
     totals = file_terms.groupBy("path").agg(F.sum("cnt").alias("_tokens"))
-    base = totals.select("path", "_tokens", F.explode(base_rows).alias("b")).select(
+    # Every file is scored for every topic; all topics travel as one array in one row.
+    topics = constants.agg(F.array_sort(F.collect_list(F.struct("topic", "prior", "unseen")))).scalar()
+    base = totals.select("path", "_tokens", F.explode(topics).alias("b")).select(
         "path", F.col("b.topic").alias("topic"), (F.col("b.prior") + F.col("_tokens") * F.col("b.unseen")).alias("_base")
     )
     seen = file_terms.join(weights, "term").groupBy("path", "topic").agg(F.sum(F.col("cnt") * F.col("weight")).alias("_seen"))

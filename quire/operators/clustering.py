@@ -91,5 +91,5 @@ def kmeans(vectors: DataFrame, k: int = 8, max_iterations: int = 200) -> DataFra
         ).count()
         assignment = new
         if moved == 0:
-            break
-    return assignment
+            return assignment
+    raise RuntimeError(f"clusters still change after {max_iterations} iterations")

@@ -42,7 +42,7 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     folders = _folders(spark, out_dir, "word-count", ["output"])
     counts = counts_of(corpus_files(spark, tables_dir)).checkpoint(eager=True)
-    sink.export_pairs(counts, "cnt", folders["output"], by_packed_key=True)
+    sink.export_pairs(counts, "cnt", folders["output"], by_packed_key=True, importable=False)
     return counts
 
 
@@ -54,26 +54,26 @@ def term_frequency_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     folders = _folders(spark, out_dir, "term-frequency", ["output"])
     counts = counts_of(corpus_files(spark, tables_dir))
     tf = counting.term_frequency(counts).checkpoint(eager=True)
-    sink.export_pairs(tf, "tf", folders["output"], by_packed_key=True)
+    sink.export_pairs(tf, "tf", folders["output"], by_packed_key=True, importable=False)
     return tf
 
 
-def _index_stages(spark: SparkSession, tables_dir: str, folders: dict[str, str]) -> DataFrame:
+def _index_stages(spark: SparkSession, tables_dir: str, folders: dict[str, str], importable: bool = False) -> DataFrame:
     """Build the index once, write the tf and tf-idf text stages, return the index."""
     index = index_of(corpus_files(spark, tables_dir)).checkpoint(eager=True)
-    sink.export_pairs(index, "tf", folders["tf"], by_packed_key=True)
-    sink.export_pairs(index, "tfidf", folders["tfidf"])
+    sink.export_pairs(index, "tf", folders["tf"], by_packed_key=True, importable=False)
+    sink.export_pairs(index, "tfidf", folders["tfidf"], importable=importable)
     return index
 
 
 def tfidf_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the tf stage to ``tf/`` and the tf-idf index to ``output/``.
+    """Write the tf stage to ``tf/`` and the tf-idf index, in a form that can be imported, to ``tfidf/``.
 
     ``N`` counts every visible base name of the same listing that is tokenized, empty
     documents included. Returns (term, doc_id, tfidf).
     """
     folders = _folders(spark, out_dir, "tfidf", ["tf", "tfidf"])
-    return _index_stages(spark, tables_dir, folders).select("term", "doc_id", "tfidf")
+    return _index_stages(spark, tables_dir, folders, importable=True).select("term", "doc_id", "tfidf")
 
 
 def search_job(

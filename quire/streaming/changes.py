@@ -20,23 +20,17 @@ from quire.operators.store import load_index
 from quire.session import fresh_dir, path_exists
 from quire.sources import changes as chg
 from quire.sources import listing as listing_src
-from quire.streaming.common import deduplicate, read_batches, run_until_caught_up, stream_table, write_batch
+from quire.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
 
 VALID_COLUMNS = ["change_id", "path", "op", "changed_at", "received_at", "content"]
 
 
-def checked_changes(stream: DataFrame) -> DataFrame:
-    """Deduplicated, normalised changes with their quarantine reason (NULL when valid)."""
-    unique = deduplicate(stream, "change_id", "received_at", "2 days")
-    return chg.normalize_changes(unique)
-
-
 def term_counts(stream: DataFrame, out_dir: str) -> DataFrame:
     """Running term counts over the contents of valid upserts: (term, n_changes, total_cnt)."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("reason").isNotNull()).drop("_event_time"), out_dir, "quarantine", batch_id)
+        write_batch(batch.where(F.col("reason").isNotNull()), out_dir, "quarantine", batch_id)
         upserts = batch.where(F.col("reason").isNull() & (F.col("op") == "upsert"))
         files = upserts.select(
             F.col("change_id").alias("file_id"), F.lit(None).cast("bigint").alias("collection_id"), "path",
@@ -48,7 +42,7 @@ def term_counts(stream: DataFrame, out_dir: str) -> DataFrame:
         )
         write_batch(partial, out_dir, "partials", batch_id)
 
-    run_until_caught_up(checked_changes(stream), handle, out_dir, f"term-counts-{abs(hash(out_dir))}")
+    run_until_caught_up(chg.normalize_changes(stream), "change_id", handle, out_dir, f"term-counts-{abs(hash(out_dir))}")
     partials = read_batches(spark, out_dir, "partials", "term STRING, n_changes BIGINT, total_cnt BIGINT")
     return partials.groupBy("term").agg(
         F.sum("n_changes").cast("bigint").alias("n_changes"), F.sum("total_cnt").cast("bigint").alias("total_cnt")
@@ -73,14 +67,14 @@ def index_update(stream: DataFrame, listing: DataFrame, out_dir: str) -> DataFra
     schema = CLEAN_SCHEMA
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("reason").isNotNull()).drop("_event_time"), out_dir, "quarantine", batch_id)
+        write_batch(batch.where(F.col("reason").isNotNull()), out_dir, "quarantine", batch_id)
         valid = batch.where(F.col("reason").isNull()).select(*VALID_COLUMNS)
         write_batch(valid, out_dir, "changes", batch_id)
         stored = read_batches(spark, out_dir, "changes", schema).where(F.col("batch_id") <= batch_id)
         touched = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
         refresh_stored_index(spark, listing, stored.drop("batch_id").dropDuplicates(["change_id"]), root, touched)
 
-    run_until_caught_up(checked_changes(stream), handle, out_dir, f"index-update-{abs(hash(out_dir))}")
+    run_until_caught_up(chg.normalize_changes(stream), "change_id", handle, out_dir, f"index-update-{abs(hash(out_dir))}")
     return load_index(spark, root).postings
 
 

@@ -133,3 +133,20 @@ def test_topic_classifier_meets_accuracy_floor(spark, scale, scratch):
     held = labels.where(F.pmod(F.xxhash64("path"), F.lit(5)) == 0)
     acc = held.join(predicted.withColumnRenamed("topic", "p"), "path").agg(F.avg((F.col("topic") == F.col("p")).cast("double"))).first()[0]
     assert acc >= 0.8
+
+
+def test_streams_count_every_row_of_unordered_files(spark, scratch):
+    import os
+
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    os.makedirs(feed)
+    t = request_table("sf0.01")
+    n = t.num_rows
+    write_parts(t, feed, [(n // 2, n), (0, n // 4), (n // 4, n // 2), (n - 300, n)])
+    ids = len(set(t["request_id"].to_pylist()))
+    for attempt in range(2):  # the second run finds nothing new
+        counts = query_counts(stream_path(spark, feed, "search_requests"), out).collect()
+        assert sum(r.n_requests for r in counts) == ids
+    alerts = client_rate(stream_path(spark, feed, "search_requests"), f"{scratch}/rate", 3).collect()
+    stored = spark.read.parquet(f"{scratch}/rate/alerts")
+    assert alerts and stored.count() == stored.select("client_id", "window_start").distinct().count() == len(alerts)

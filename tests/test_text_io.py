@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quire.sources.tables import SCHEMAS
 from quire.plans import corpus, index, jobs
 from quire.sinks.text import ExportError, export_pairs
 from quire.sources.text_import import import_text, parse_pair_lines
@@ -73,3 +74,18 @@ def test_stored_index_answers_like_the_corpus(spark, scratch):
     assert index.index_search(spark, d, "the", root).count() == corpus.search(spark, d, "the").count()
     plan = index.index_search(spark, d, "the", root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(term), EqualTo(term,the)]" in plan
+
+
+def test_text_jobs_take_any_document_name(spark, scratch):
+    names = ["#notes.txt", "a b+c=d.txt", "plain.txt"]
+    rows = [(i, None, f"/data/{n}", False, 9, None, b"pilot boat") for i, n in enumerate(names)]
+    spark.createDataFrame(rows, SCHEMAS["corpus_files"]).write.parquet(f"{scratch}/corpus_files.parquet")
+    for job, value in ((jobs.word_count_job, "1"), (jobs.term_frequency_job, "1.0")):
+        out = f"{scratch}/{job.__name__}"
+        assert job(spark, scratch, out).count() == 6
+        expected = [f"{t}#####{n}\t{value}" for t in ("boat", "pilot") for n in names]
+        assert part_lines(spark, f"{out}/output") == sorted(expected, key=str.encode)
+    for job in (jobs.search_job, jobs.rank_job):
+        assert {r.doc_id for r in job(spark, scratch, "pilot", f"{scratch}/{job.__name__}").collect()} == set(names)
+    with pytest.raises(ExportError):
+        jobs.tfidf_job(spark, scratch, f"{scratch}/tfidf_job")
