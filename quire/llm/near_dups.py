@@ -10,10 +10,11 @@ of places are compared exactly, and similar ones are joined into classes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.components import connected_components
@@ -25,8 +26,11 @@ SIMILARITY = 0.8
 #: 40 bands of 8 places: a pair at the limit of 0.8 shares one with probability 0.9994,
 #: one of similarity 0.5 with 0.14.
 BANDS, ROWS = 40, 8
-#: Texts of each bucket that all others there are compared with first.
-CENTERS = 2
+#: Bits of every place that a text's sketch keeps. Sketches estimate similarity with a
+#: standard deviation of 0.027 at the limit of 0.8.
+SKETCH_BITS = 2
+#: Estimates below this rule a pair out: 3.2 deviations, or 0.07% of pairs right at the limit.
+LEAST_ESTIMATE = 0.715
 
 _LEVEL, _POINT, _PLACE = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0xABC98388FB8FAC03)
 _HALF = np.uint64(32)
@@ -73,13 +77,29 @@ def signatures(keys: np.ndarray, counts: np.ndarray, n_texts: int, places: int =
     return earliest.reshape(n_texts, places)
 
 
+def sketches(times: np.ndarray) -> np.ndarray:
+    """The lowest ``SKETCH_BITS`` of every hashed place, one bit plane after the other, as integers."""
+    hashed = mix(times.view(np.uint64))
+    planes = [np.packbits((hashed >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(SKETCH_BITS)]
+    return np.concatenate(planes, axis=1).view(np.int64)
+
+
+def estimate(a: str, b: str) -> Column:
+    """Similarity of two texts by the sketches in columns ``a`` and ``b``."""
+    longs, chance = BANDS * ROWS // 64, 0.5**SKETCH_BITS
+    differs = lambda i: F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+    places = [reduce(Column.bitwiseOR, [differs(i + longs * k) for k in range(SKETCH_BITS)]) for i in range(longs)]
+    return 1 - reduce(Column.__add__, map(F.bit_count, places)) / (BANDS * ROWS * (1 - chance))
+
+
 def _band_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start, texts in chunks(batch["text"]):
             for first in range(0, len(texts), 1 << 16):
                 part = texts[first : first + (1 << 16)]
                 keys, counts = bags(part)
-                times = signatures(keys, counts, len(part)).view(np.uint64).reshape(len(part), BANDS, ROWS)
+                earliest = signatures(keys, counts, len(part))
+                times = earliest.view(np.uint64).reshape(len(part), BANDS, ROWS)
                 bands = np.arange(1, BANDS + 1, dtype=np.uint64) * _LEVEL + np.zeros((len(part), 1), dtype=np.uint64)
                 for r in range(ROWS):
                     bands = mix(bands ^ times[:, :, r])
@@ -87,7 +107,8 @@ def _band_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 filled[(keys >> np.uint64(48)).astype(np.int64)] = True
                 rows = batch.iloc[start + first : start + first + len(part)]
                 own = [b if f else [] for b, f in zip(bands.view(np.int64), filled)]
-                yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "node": rows["node"], "bands": own})
+                ids = rows["doc_id"].astype("Int64")
+                yield pd.DataFrame({"doc_id": ids, "node": rows["node"], "bands": own, "sketch": list(sketches(earliest))})
 
 
 def similarities(a: list[bytes], b: list[bytes]) -> np.ndarray:
@@ -114,30 +135,43 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(_keep_similar, pairs.select("a", "b").schema)
 
 
-def with_centers(buckets: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
-    """Pairs of each text with one of another class in its buckets.
+def with_centers(buckets: DataFrame) -> DataFrame:
+    """Pairs of each text with the center of each of its buckets.
 
-    A seeded order of all texts picks them, so that buckets of one group mostly agree.
+    That is the text which meets most others in all its buckets. The least changed copy
+    of a group is such a text, and most of the group is similar to it.
     """
-    named = buckets.join(classes, "node")
-    first = F.min(F.struct(F.xxhash64(F.lit(attempt), "node").alias("order"), "node", "component")).alias("center")
-    centers = named.groupBy("band").agg(first).select("band", F.col("center.node").alias("b"), F.col("center.component").alias("of_b"))
-    return named.join(centers, "band").where("component <> of_b").select(F.col("node").alias("a"), "b").distinct()
+    met = buckets.groupBy("node").agg(F.sum("n").alias("met"))
+    members = buckets.join(met, "node")
+    centers = members.groupBy("band").agg(F.max(F.struct("met", "node")).alias("center"))
+    pairs = members.join(centers, "band").select(F.col("node").alias("a"), F.col("center.node").alias("b"))
+    return pairs.where("a <> b").distinct()
 
 
-def across_classes(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of texts outside the largest class of a bucket with all of other classes there."""
+def across_classes(buckets: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs of texts outside the largest class of a bucket with all of other classes there.
+
+    The join itself leaves out pairs whose sketches differ too much, and takes the others
+    in the first band that they share, so that each comes once.
+    """
     named = buckets.join(classes, "node")
     largest = (
         named.groupBy("band", "component").agg(F.count("*").alias("n"))
         .groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("classes"))
         .where("classes > 1").select("band", F.col("top.component").alias("largest"))
     )
-    mixed = named.join(largest, "band")
-    apart = mixed.where("component <> largest").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    others = mixed.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"), "largest")
+    mixed = named.join(largest, "band").join(signed.select("node", "bands", "sketch"), "node")
+    end = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("component", "bands", "sketch")]
+    apart = mixed.where("component <> largest").select("band", F.col("node").alias("a"), *end("a"))
+    others = mixed.select("band", F.col("node").alias("b"), *end("b"), "largest")
     # Of two texts outside the largest class, the smaller one asks.
-    return apart.join(others, "band").where("of_a <> of_b AND (of_b = largest OR a < b)").select("a", "b").distinct()
+    return (
+        apart.join(others, "band")
+        .where("component_a <> component_b AND (component_b = largest OR a < b)")
+        .where(estimate("sketch_a", "sketch_b") >= LEAST_ESTIMATE)
+        .where(F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band"))
+        .select("a", "b")
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -148,11 +182,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words is one shingle. Null counts as empty; texts without words only match
     identical ones. Repeated rows each get a row.
 
-    In a band's bucket, texts are compared with one of them. What that links needs no
-    more pairs; buckets that still hold several classes take a second text to compare
-    with. At last, texts outside the largest class of
-    their bucket are compared with all of other classes there. So no shared band is
-    left unexamined, and a large group of copies costs a few comparisons per member.
+    In a band's bucket, texts are first compared with one of them. What that links needs
+    no more pairs. Then texts outside the largest class of their bucket are compared with
+    all of other classes there, unless sketches of the signatures show that they are not
+    similar. So no shared band is left unexamined, and a large group of copies costs a few
+    comparisons per member.
 
     Returns ``doc_id``, ``node`` (digest of the text), ``class_id`` (smallest ``doc_id``
     of the class), ``class_size`` and ``kept`` (true for the document with that id;
@@ -160,27 +194,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.unhex(F.md5(text)).alias("node"), text.alias("text"))
-    signed = stage(texts.mapInPandas(_band_rows, "doc_id BIGINT, node BINARY, bands ARRAY<BIGINT>"), "signatures")
-    bands = signed.dropDuplicates(["node"]).select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    columns = "doc_id BIGINT, node BINARY, bands ARRAY<BIGINT>, sketch ARRAY<BIGINT>"
+    signed = stage(texts.mapInPandas(_band_rows, columns), "signatures")
+    distinct = signed.dropDuplicates(["node"])
+    bands = distinct.select("node", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stage(bands.join(shared, "band"), "buckets")
     involved = buckets.select("node").distinct()
     unique = stage(
         texts.groupBy("node").agg(F.first("text").alias("text")).join(involved, "node").select("node", "text"), "bucket-texts"
     )
 
-    links, classes = None, involved.select("node", F.col("node").alias("component"))
-    for attempt in range(CENTERS):
-        found = stage(similar_pairs(with_centers(buckets, classes, attempt), unique), "similar")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        classes = involved.join(connected_components(links), "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component")
-        )
-    rest = stage(similar_pairs(across_classes(buckets, classes), unique), "similar")
+    links = stage(similar_pairs(with_centers(buckets), unique), "similar")
+    classes = involved.join(connected_components(links), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+    rest = stage(similar_pairs(across_classes(buckets, classes, distinct), unique), "similar")
     if not rest.isEmpty():
-        classes = connected_components(rest if links is None else links.unionAll(rest))
+        classes = connected_components(links.unionAll(rest))
 
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
     nodes = (
@@ -189,7 +220,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     keepers = nodes.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("n").alias("class_size"))
     found = nodes.select("node", "component").join(keepers, "component").drop("component")
-    return signed.drop("bands").join(found, "node").select(
+    return signed.select("doc_id", "node").join(found, "node").select(
         "doc_id", "node", F.col("keeper.doc_id").alias("class_id"), "class_size", (order == F.col("keeper")).alias("kept")
     )
 
