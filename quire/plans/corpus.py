@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quire.operators import counting, retrieval
 from quire.sources import listing as listing_src
 from quire.sources.tables import read_table
+from quire.sources.text_files import folder_documents, folder_lines
 
 # Query used when a job is run without one: a rare term, a common one and one in between.
 DEFAULT_QUERY = "quesuldim Roum of irdak"
@@ -45,6 +46,12 @@ def corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_of(corpus_files(spark, tables_dir))
 
 
+def folder_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted index of a folder of text files, the same as that of their listing."""
+    n_docs = listing_src.corpus_size(folder_documents(spark, folder)).scalar()
+    return counting.weigh(counting.doc_word_count(counting.tokenize(folder_lines(spark, folder))), n_docs)
+
+
 def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and their text lines: one (doc_id, line) row per line occurrence."""
     return listing_src.corpus_lines(corpus_files(spark, tables_dir))

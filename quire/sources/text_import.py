@@ -1,4 +1,4 @@
-"""Load exported ``term#####doc<TAB>value`` lines back into typed columns.
+"""Load exported ``term#####doc<TAB>value`` and ``doc<TAB>score`` lines back into typed columns.
 
 Each line is parsed from the right: the value is the text after the last TAB, and the
 rest is cut at its last '#####' into term and doc_id. Exported document names never
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAIR_LINE = r"(?s)\A(.*)#####(.*)\t([^\t]*)\z"
+SCORE_LINE = r"(?s)\A(.*)\t([^\t]*)\z"
 VALUE_TYPES = {"cnt": "bigint", "tf": "double", "tfidf": "double"}
 
 
@@ -47,7 +48,19 @@ def parse_pair_lines(lines: DataFrame, value: str = "tfidf") -> Imported:
     )
 
 
+def parse_score_lines(lines: DataFrame) -> Imported:
+    """Parse a ``line`` column into (doc_id, score); unparsable lines go to ``rejected``."""
+    line = F.col("line")
+    parsed = lines.select(
+        "line",
+        F.regexp_extract(line, SCORE_LINE, 1).alias("doc_id"),
+        F.regexp_extract(line, SCORE_LINE, 2).try_cast("double").alias("score"),
+    )
+    ok = F.col("score").isNotNull()
+    return Imported(rows=parsed.where(ok).select("doc_id", "score"), rejected=parsed.where(~ok).select("line"))
+
+
 def import_text(spark: SparkSession, path: str, value: str = "tfidf") -> Imported:
-    """Read an exported folder and parse it; see ``parse_pair_lines``."""
+    """Read an exported folder and parse it; ``value`` is 'cnt', 'tf', 'tfidf' or 'score'."""
     lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-    return parse_pair_lines(lines, value)
+    return parse_score_lines(lines) if value == "score" else parse_pair_lines(lines, value)

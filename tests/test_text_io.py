@@ -1,8 +1,10 @@
 """Text exports: line format and order, refusals, and import undoing export."""
 
+from pathlib import Path
+
 import pytest
-from pyspark.sql import functions as F
 
+from quire.sources.listing import visible_files
 from quire.sources.tables import SCHEMAS
 from quire.plans import corpus, index, jobs
 from quire.sinks.text import ExportError, export_pairs
@@ -58,6 +60,9 @@ def test_rank_job_writes_lines_in_rank_order(spark, scratch):
     assert [ln.split("\t")[0] for ln in lines] == [r.doc_id for r in ranked]
     assert [float(ln.split("\t")[1]) for ln in lines] == [r.score for r in ranked]
     assert part_lines(spark, f"{scratch}/scores") == sorted(part_lines(spark, f"{scratch}/scores"), key=str.encode)
+    imported = import_text(spark, f"{scratch}/output", "score")
+    assert imported.rejected_count() == 0
+    assert {tuple(r) for r in imported.rows.collect()} == {(r.doc_id, r.score) for r in ranked}
 
 
 def test_stored_index_answers_like_the_corpus(spark, scratch):
@@ -89,3 +94,21 @@ def test_text_jobs_take_any_document_name(spark, scratch):
         assert {r.doc_id for r in job(spark, scratch, "pilot", f"{scratch}/{job.__name__}").collect()} == set(names)
     with pytest.raises(ExportError):
         jobs.tfidf_job(spark, scratch, f"{scratch}/tfidf_job")
+
+
+def test_folder_of_files_is_indexed_like_its_listing(spark, scratch):
+    # Names and contents made up for the test; one file holds an invalid byte.
+    files = {
+        "a b+c%20=d.txt": b"pilot boat\r\nharbor\rpilot", "sub/plain.txt": b"pilot \xff boat\n\n", "plain.txt": b"more boat",
+        "empty.txt": b"", "_hidden.txt": b"pilot", "_k=v.txt": b"pilot", ".dot": b"pilot", "x=1/\u00e9.txt": "p\u00e9ril boat".encode(),
+    }
+    for name, content in files.items():
+        path = Path(scratch, "files", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    rows = [(i, None, f"/data/{n}", False, len(c), None, c) for i, (n, c) in enumerate(files.items())]
+    listing = spark.createDataFrame(rows, SCHEMAS["corpus_files"])
+    wanted = {tuple(r) for r in corpus.index_of(visible_files(listing)).collect()}
+    found = [tuple(r) for r in corpus.folder_index(spark, f"{scratch}/files").collect()]
+    assert set(found) == wanted and len(found) == len(wanted)
+    assert {r[1] for r in found} == {"a b+c%20=d.txt", "plain.txt", "\u00e9.txt"}
