@@ -62,3 +62,14 @@ def first_per_group(
     """The first ``k`` rows of every group in ``order``, numbered 1..k within the group."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(pos, F.row_number().over(w).cast("bigint")).where(F.col(pos) <= k)
+
+
+def number_per_group(df: DataFrame, group: str, order: list[Column], pos: str = "pos") -> DataFrame:
+    """Number all rows of every ``group`` in ``order``, however many a group has.
+
+    Rows are numbered over all groups first, so a large group is spread over many tasks.
+    """
+    numbered = number_in_order(df, [F.col(group).asc(), *order], "_at")
+    first = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_at").alias("_first"))
+    joined = numbered.join(first, F.col(group).eqNullSafe(F.col("_group")))
+    return joined.withColumn(pos, F.col("_at") - F.col("_first") + 1).drop("_at", "_group", "_first")

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ["f_bias", "f_score", "f_score_share", "f_coverage", "f_log_length", "f_rank_discount"]
+FEATURES = ["f_bias", "f_score", "f_score_share", "f_coverage", "f_log_length", "f_topic"]
 
 
 def feature_columns() -> list[Column]:
@@ -23,7 +23,7 @@ def feature_columns() -> list[Column]:
         (F.col("score") / F.col("top_score")).alias("f_score_share"),
         (F.col("matched") / F.col("n_query_terms")).alias("f_coverage"),
         F.log1p(F.col("n_tokens").cast("double")).alias("f_log_length"),
-        (F.lit(1.0) / F.log2(F.col("pos") + 1)).alias("f_rank_discount"),
+        F.col("topic_share").alias("f_topic"),
     ]
 
 

@@ -1,13 +1,16 @@
-"""Jobs that learn from the corpus: document clusters and a topic classifier."""
+"""Jobs that learn from the corpus: document clusters, a topic classifier and a re-ranker."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import classify, clustering, counting, similarity
+from quire.functions.text import base_name
+from quire.operators import classify, clustering, counting, pruning, ranker, retrieval, similarity
+from quire.operators.ordering import first_per_group, number_per_group, score_order
 from quire.operators.snapshots import save_snapshot
-from quire.plans.corpus import corpus_files, corpus_index
+from quire.plans.corpus import corpus_files, corpus_index, counts_of
+from quire.plans.evaluation import consolidate, judgments
 from quire.session import fresh_dir
 from quire.sources import listing as listing_src
 from quire.sources.tables import read_table
@@ -60,88 +63,83 @@ def topic_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return predicted
 
 
-def judged_candidates(spark: SparkSession, tables_dir: str, depth: int = 100) -> DataFrame:
-    """Top ``depth`` tf-idf results of every judged query with ranking features and grades.
+def document_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, topic): the topic that most labelled files of a document have, ties by name."""
+    votes = topic_labels(spark, tables_dir).groupBy(base_name(F.col("path")).alias("doc_id"), "topic").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return first_per_group(votes, ["doc_id"], [F.col("_n").desc(), F.col("topic").asc()], 1).select("doc_id", "topic")
 
-    Returns query_text, pos, doc_id, score, top_score, matched, n_query_terms, n_tokens
-    and rel (the largest consolidated mean grade among judged files of that name, NULL
-    when unjudged).
-    """
-    from quire.functions.text import base_name, query_term_array
-    from quire.operators import retrieval
-    from quire.operators.ordering import first_per_group, score_order
-    from quire.plans.corpus import counts_of
-    from quire.plans.evaluation import consolidate, judgments
 
-    files = corpus_files(spark, tables_dir)
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(query_text, doc_id, rel): the largest consolidated mean grade of a document's judged files."""
+    summary = consolidate(judgments(spark, tables_dir))
+    return summary.groupBy("query_text", base_name(F.col("path")).alias("doc_id")).agg(F.max("mean_grade").alias("rel"))
+
+
+def judged_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tf-idf result of every judged query with ranking features and grades.
+
+    Returns query_text, doc_id, score, top_score, matched, n_query_terms, n_tokens,
+    topic_share (how much of the query's score over labelled documents falls on
+    documents of this one's topic, 0 without a label) and rel (NULL when unjudged).
+    """
+    counts = counts_of(corpus_files(spark, tables_dir))
     index = corpus_index(spark, tables_dir)
-    raw = judgments(spark, tables_dir)
-    queries = raw.select("query_text").distinct()
-    terms = (
-        queries.select("query_text", F.explode(query_term_array(F.col("query_text"))).alias("term"))
-        .groupBy("query_text", "term")
-        .agg(F.count(F.lit(1)).alias("qtf"))
-    )
+    terms = pruning.query_terms(judgments(spark, tables_dir).select("query_text").distinct())
     n_terms = terms.groupBy("query_text").agg(F.count(F.lit(1)).alias("n_query_terms"))
     matches = terms.join(index.select("term", "doc_id", "tfidf"), "term").withColumn("w", F.col("tfidf") * F.col("qtf"))
-    scores = matches.groupBy("query_text", "doc_id").agg(
-        retrieval.exact_sum().alias("score"), F.count(F.lit(1)).alias("matched")
+    scores = (
+        matches.groupBy("query_text", "doc_id")
+        .agg(retrieval.exact_sum().alias("score"), F.count(F.lit(1)).alias("matched"))
+        .join(document_topics(spark, tables_dir), "doc_id", "left")
+        .checkpoint(eager=True)
+    )
+    per_query = scores.groupBy("query_text").agg(
+        F.max("score").alias("top_score"), F.sum(F.when(F.col("topic").isNotNull(), F.col("score"))).alias("_labelled")
     )
-    top = first_per_group(scores, ["query_text"], score_order(), depth)
-    best = top.where(F.col("pos") == 1).select("query_text", F.col("score").alias("top_score"))
-    lengths = counts_of(files).groupBy("doc_id").agg(F.sum("cnt").alias("n_tokens"))
-    summary = consolidate(raw)
-    rel = summary.groupBy("query_text", base_name(F.col("path")).alias("doc_id")).agg(F.max("mean_grade").alias("rel"))
+    per_topic = scores.where("topic IS NOT NULL").groupBy("query_text", "topic").agg(F.sum("score").alias("_of_topic"))
+    lengths = counts.groupBy("doc_id").agg(F.sum("cnt").alias("n_tokens"))
     return (
-        top.join(best, "query_text")
+        scores.join(per_query, "query_text")
         .join(n_terms, "query_text")
-        .join(lengths, "doc_id", "left")
-        .join(rel, ["query_text", "doc_id"], "left")
-        .fillna({"n_tokens": 0})
+        .join(per_topic, ["query_text", "topic"], "left")
+        .withColumn("topic_share", F.coalesce(F.col("_of_topic") / F.col("_labelled"), F.lit(0.0)))
+        .join(lengths, "doc_id")
+        .join(judged_documents(spark, tables_dir), ["query_text", "doc_id"], "left")
+        .drop("_labelled", "_of_topic", "topic")
     )
 
 
-def _ndcg(ranked: DataFrame, order: list, rel_all: DataFrame, k: int = 10) -> DataFrame:
-    from pyspark.sql import Window
-
-    pos = F.row_number().over(Window.partitionBy("query_text").orderBy(*order))
-    top = ranked.withColumn("_p", pos).where(F.col("_p") <= k)
-    gain = (F.pow(F.lit(2.0), F.coalesce("rel", F.lit(0.0))) - 1) / F.log2(F.col("_p") + 1)
-    dcg = top.groupBy("query_text").agg(F.sum(gain).alias("dcg"))
-    ipos = F.row_number().over(Window.partitionBy("query_text").orderBy(F.col("rel").desc(), F.col("doc_id")))
-    ideal = rel_all.withColumn("_p", ipos).where(F.col("_p") <= k)
-    idcg = ideal.groupBy("query_text").agg(F.sum(gain).alias("idcg"))
-    return dcg.join(idcg, "query_text").where(F.col("idcg") > 0).select("query_text", (F.col("dcg") / F.col("idcg")).alias("ndcg"))
+def mean_ndcg(ranked: DataFrame, order: list[Column], judged: DataFrame, k: int = 10) -> float | None:
+    """Mean nDCG at ``k`` of ``ranked`` in ``order``; the ideal order is over all ``judged`` documents."""
+    gain = (F.pow(F.lit(2.0), F.coalesce("rel", F.lit(0.0))) - 1) / F.log2(F.col("pos") + 1)
+    dcg = first_per_group(ranked, ["query_text"], order, k).groupBy("query_text").agg(F.sum(gain).alias("dcg"))
+    best = first_per_group(judged, ["query_text"], [F.col("rel").desc(), F.col("doc_id").asc()], k)
+    ideal = best.groupBy("query_text").agg(F.sum(gain).alias("idcg")).where(F.col("idcg") > 0)
+    share = F.coalesce(F.col("dcg"), F.lit(0.0)) / F.col("idcg")
+    return ideal.join(dcg, "query_text", "left").agg(F.avg(share)).first()[0]
 
 
 def learned_ranker(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Re-rank each judged query's top 100 tf-idf results with a model fitted to the grades.
+    """Re-rank all tf-idf results of each judged query with a model fitted to the grades.
 
     A fifth of the judged queries, chosen by a hash of the text, is held out of the
     fit; nDCG@10 of the tf-idf order and of the learned order on those queries is
-    printed and stored with the model weights. Returns (query_text, pos, doc_id,
-    learned_score, tfidf_score, held_out).
+    stored with the model weights. Returns (query_text, pos, doc_id, learned_score,
+    tfidf_score, held_out).
     """
-    from quire.operators import ranker
-    from quire.operators.ordering import first_per_group
-
-    learning_rows = judged_candidates(spark, tables_dir).select("*", *ranker.feature_columns()).checkpoint(eager=True)
+    rows = judged_candidates(spark, tables_dir).select("*", *ranker.feature_columns()).checkpoint(eager=True)
     held_out = F.pmod(F.xxhash64("query_text"), F.lit(5)) == 0
-    # Unjudged candidates count as not relevant, as they do in the evaluation.
-    train = learning_rows.where(~held_out).withColumn("_grade", F.coalesce("rel", F.lit(0.0)))
-    weights = ranker.fit(train, "_grade")
-    scored = learning_rows.withColumn("learned_score", ranker.predict(learning_rows, weights))
+    # Unjudged results count as not relevant, as they do in the evaluation.
+    weights = ranker.fit(rows.where(~held_out).withColumn("_grade", F.coalesce("rel", F.lit(0.0))), "_grade")
+    scored = rows.withColumn("learned_score", ranker.predict(rows, weights))
     order = [F.round("learned_score", 9).desc(), F.col("score").desc(), F.col("doc_id").asc()]
-    reranked = first_per_group(scored, ["query_text"], order, 1 << 30)
-    test = scored.where(held_out)
-    rel_all = test.where(F.col("rel").isNotNull()).select("query_text", "doc_id", "rel")
-    before = _ndcg(test, [F.round("score", 9).desc(), F.col("doc_id")], rel_all).agg(F.avg("ndcg")).first()[0]
-    after = _ndcg(test, order, rel_all).agg(F.avg("ndcg")).first()[0]
-    print(f"learned_ranker held-out nDCG@10: tf-idf {before}, learned {after}")
-    root = out_dir or fresh_dir(spark, "ranker")
+    test, judged = scored.where(held_out), judged_documents(spark, tables_dir).where(held_out)
+    before, after = mean_ndcg(test, score_order(), judged), mean_ndcg(test, order, judged)
     model = spark.createDataFrame(list(zip(ranker.FEATURES, weights)), "feature STRING, weight DOUBLE")
     report = spark.createDataFrame([(before, after)], "tfidf_ndcg_at_10 DOUBLE, learned_ndcg_at_10 DOUBLE")
-    save_snapshot(root, {"model": model, "evaluation": report})
-    return reranked.select(
+    save_snapshot(out_dir or fresh_dir(spark, "ranker"), {"model": model, "evaluation": report})
+    return number_per_group(scored, "query_text", order).select(
         "query_text", "pos", "doc_id", "learned_score", F.col("score").alias("tfidf_score"), held_out.alias("held_out")
     )

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quire.operators.snapshots import load_snapshot_table
 from quire.plans import learning
 from quire.streaming.changes import term_counts
 from quire.streaming.common import stream_path
@@ -150,3 +151,22 @@ def test_streams_count_every_row_of_unordered_files(spark, scratch):
     alerts = client_rate(stream_path(spark, feed, "search_requests"), f"{scratch}/rate", 3).collect()
     stored = spark.read.parquet(f"{scratch}/rate/alerts")
     assert alerts and stored.count() == stored.select("client_id", "window_start").distinct().count() == len(alerts)
+
+
+def test_learned_ranker_orders_every_result_and_reports_the_evaluation_measure(spark, scratch):
+    from quire.plans.evaluation import ranking_evaluation
+
+    d = tables("sf0.01")
+    ranked = learning.learned_ranker(spark, d, scratch).collect()
+    evaluation = {r.query_text: r for r in ranking_evaluation(spark, d).collect()}
+    by_query = defaultdict(list)
+    for r in ranked:
+        by_query[r.query_text].append(r)
+    for text, e in evaluation.items():
+        rows = sorted(by_query[text], key=lambda r: r.pos)
+        assert [r.pos for r in rows] == list(range(1, e.n_results + 1))
+        assert all(round(a.learned_score, 9) >= round(b.learned_score, 9) for a, b in zip(rows, rows[1:]))
+    held = {r.query_text for r in ranked if r.held_out}
+    plain = [evaluation[q].ndcg_at_10 for q in held if q in evaluation and evaluation[q].ndcg_at_10 is not None]
+    report = load_snapshot_table(spark, scratch, "evaluation").first()
+    assert report.tfidf_ndcg_at_10 == pytest.approx(sum(plain) / len(plain))
