@@ -18,7 +18,7 @@ from quire.llm.staging import stage
 #: Characters that do not count when texts are compared.
 WHITESPACE = " \t\n\x0b\x0c\r"
 #: Bytes of labels that a task's trie may hold before it spills subtrees.
-TRIE_BYTES = 48 << 20
+TRIE_BYTES = 16 << 20
 
 OWNERS = "norm BINARY, n_bytes BIGINT, sha STRING, points BIGINT, doc_id BIGINT, row BIGINT, copies BIGINT"
 
@@ -109,7 +109,7 @@ def merge_copies(ordered: bool):
         for key, (points, _, doc_id, row, sha), copies in found:
             rows.append((b"" if ordered else key, len(key), sha, -points, doc_id, row, copies))
             size += len(key) + 200
-            if size > 8 << 20:
+            if size > 2 << 20:
                 yield table(rows)
                 rows, size = [], 0
         if rows:
