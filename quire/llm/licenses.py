@@ -7,6 +7,7 @@ of the corpus itself. How sure it must be is set on paragraphs that it has not s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,8 @@ from quire.llm.wordhash import chunks, mix, word_hashes
 NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
-        "You may not use this file except in compliance with the License. You may obtain a copy at apache.org/licenses/LICENSE-2.0",
+        "You may not use this file except in compliance with the License.",
+        "You may obtain a copy of the License at apache.org/licenses/LICENSE-2.0",
         "This project is released under the Apache 2.0 license.",
     ),
     "BSD": (
@@ -43,6 +45,7 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Released under the GPL v3.",
+        "Licensed under the GPL, version 2 or later.",
     ),
     "LGPL": (
         "This library is licensed under the GNU Lesser General Public License.",
@@ -55,14 +58,32 @@ NOTICES = {
     ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."),
 }
+#: Names by which a notice refers to its licence, as patterns over lower-case words.
+NAMES = {
+    "Apache-2.0": r"apache(?: software)?(?: licenses?)?(?! (?:licenses? )?(?:version |v)?1)",
+    "BSD": r"bsd|[0234]bsd",
+    "CC-BY": r"(?:cc|creative commons) (?:by|attribution)(?! (?:nc|nd|sa|non|no|share))",
+    "CC-BY-NC": r"(?:cc|creative commons) (?:by|attribution) (?:nc|non ?commercial)(?! (?:nd|sa|no|share))",
+    "CC-BY-SA": r"(?:cc|creative commons) (?:by|attribution) (?:sa|share ?alike)",
+    "CC0": r"cc0|cc zero",
+    "GPL": r"gpl|gplv?[123]|gnu (?:general )?public license|this program is free software you can redistribute it(?!.* (?:lesser|library|affero) )",
+    "LGPL": r"lgpl|lgplv?[23]|gnu (?:lesser|library) (?:general )?public license",
+    "MIT": r"mit|expat license",
+    "MPL": r"mpl|mozilla public license",
+}
+#: Words that make a name part of a notice: MIT and Apache are more than licences.
+LICENSING = r" (?:un|sub|re)?licens\w* | (?:released|distributed|available|published|provided) under | free software "
 FEATURES = 1 << 15
 GRAMS = 3
 #: Damaged copies of each notice, and corpus paragraphs, that the classifier learns from.
 COPIES, PROSE = 60, 4000
 #: Share of unseen prose that may pass the classifier, before templates are compared.
 FALSE_ALARMS = 1e-3
-#: Part of the shorter one's word pairs that a paragraph and a notice must share.
-TEMPLATE_OVERLAP = 0.6
+#: Share of damaged notices that must pass it, however alike the prose is.
+PASSED = 0.99
+#: Part of the shorter one's word pairs that a paragraph and a notice without a name must
+#: share, and how many at least.
+TEMPLATE_OVERLAP, LEAST_PAIRS = 0.6, 4
 
 
 def paragraph_grams(paragraphs: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,13 +104,44 @@ def word_pairs(text: bytes) -> set[int]:
     return set(mix(words[:-1] * np.uint64(3) + words[1:]).tolist()) or set(words.tolist())
 
 
+def plain_words(text: bytes) -> str:
+    """The words in lower case between single spaces, with one spelling of "license"."""
+    words = re.findall(r"[0-9a-z\x80-\xff]+", text.decode("latin-1").lower())
+    return f" {' '.join(words)} ".replace("licence", "license")
+
+
+class Templates:
+    """What each family's notices look like: the names in them, or the words of those without one."""
+
+    def __init__(self, notices: dict[str, Sequence[str]], names: dict[str, str]):
+        self.names = {f: re.compile(f" (?:{names[f]})(?= )") for f in notices if f in names}
+        self.notices = {f: [word_pairs(n.encode()) for n in notices[f] if f not in self.named(n.encode())] for f in notices}
+
+    def named(self, text: bytes) -> list[str]:
+        words = plain_words(text)
+        return [f for f, name in self.names.items() if name.search(words)] if re.search(LICENSING, words) else []
+
+    def confirm(self, text: bytes) -> dict[str, float]:
+        """Families whose notice ``text`` holds, with the part of the template found."""
+        found = dict.fromkeys(self.named(text), 1.0)
+        own = word_pairs(text)
+        for family, notices in self.notices.items():
+            for notice in notices:
+                shared = len(own & notice)
+                overlap = shared / max(min(len(own), len(notice)), 1)
+                if shared >= min(LEAST_PAIRS, len(notice)) and overlap >= TEMPLATE_OVERLAP:
+                    found[family] = max(found.get(family, 0.0), overlap)
+        return found
+
+
 @dataclass
 class LicenseModel:
-    """Weights by feature and class (prose last), the limit for a find, and the notices."""
+    """Weights by feature and class (prose last), the limit for a find, and the templates."""
 
     weights: np.ndarray
     limit: float
-    notices: dict[str, list[set[int]]]
+    families: list[str]
+    templates: Templates
 
     def probabilities(self, paragraphs: Sequence[bytes]) -> np.ndarray:
         grams, owner = paragraph_grams(paragraphs)
@@ -101,31 +153,36 @@ class LicenseModel:
     def find(self, paragraphs: Sequence[bytes]) -> list[tuple[int, str, float, float]]:
         """Paragraph, family, probability and template overlap of each confirmed licence."""
         shares = self.probabilities(paragraphs)[:, :-1]
-        found, families = [], list(self.notices)
+        found = []
         for i in np.flatnonzero(shares.max(axis=1) > self.limit):
             best = int(shares[i].argmax())
-            own = word_pairs(paragraphs[i])
-            overlap = max(len(own & n) / max(min(len(own), len(n)), 1) for n in self.notices[families[best]])
-            if overlap >= TEMPLATE_OVERLAP:
-                found.append((int(i), families[best], float(shares[i, best]), overlap))
+            overlap = self.templates.confirm(paragraphs[i]).get(self.families[best])
+            if overlap:
+                found.append((int(i), self.families[best], float(shares[i, best]), overlap))
         return found
 
 
+def damaged(notice: str, rng: np.random.Generator) -> bytes:
+    """``notice`` without about a tenth of its words."""
+    words = notice.split()
+    return " ".join([w for w in words if rng.random() > 0.1] or words).encode()
+
+
 def train_licenses(prose: Sequence[str], notices: dict[str, Sequence[str]] = NOTICES, epochs: int = 8) -> LicenseModel:
-    """A classifier from damaged notices and ordinary paragraphs, half of them held back."""
+    """A classifier from damaged notices and ordinary paragraphs, half of them held back.
+
+    Paragraphs that a template confirms are notices, however they are worded. They are
+    neither learned as prose nor counted when the limit is set.
+    """
     rng = np.random.default_rng(17)
     families = list(notices)
-    templates = {f: [word_pairs(n.encode()) for n in notices[f]] for f in families}
-    known = {n for f in families for n in notices[f]}
-    prose = [p for p in prose if not any(n in p for n in known)]
-    texts, classes = [p.encode("utf-8", "replace") for p in prose[::2]], [len(families)] * len(prose[::2])
+    templates = Templates(notices, NAMES)
+    ordinary = [p for p in (p.encode("utf-8", "replace") for p in prose) if not templates.confirm(p)]
+    texts, classes = ordinary[::2], [len(families)] * len(ordinary[::2])
     for k, family in enumerate(families):
         for notice in notices[family]:
-            for copy in range(COPIES):
-                words = notice.split()
-                kept = [w for w in words if copy == 0 or rng.random() > 0.1]
-                texts.append(" ".join(kept or words).encode())
-                classes.append(k)
+            texts += [notice.encode()] + [damaged(notice, rng) for _ in range(COPIES - 1)]
+            classes += [k] * COPIES
     grams, owner = paragraph_grams(texts)
     rows = np.split(grams[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
     weights = np.zeros((FEATURES, len(families) + 1))
@@ -138,10 +195,13 @@ def train_licenses(prose: Sequence[str], notices: dict[str, Sequence[str]] = NOT
                 shares /= shares.sum()
                 shares[classes[i]] -= 1.0
                 np.subtract.at(weights, rows[i], 0.5 * scale * shares)
-    model = LicenseModel(np.ascontiguousarray(weights.T), 0.5, templates)
-    unseen = [p.encode("utf-8", "replace") for p in prose[1::2]]
+    model = LicenseModel(np.ascontiguousarray(weights.T), 0.5, families, templates)
+    unseen = ordinary[1::2]
     if unseen:
-        model.limit = max(0.5, float(np.quantile(model.probabilities(unseen)[:, :-1].max(axis=1), 1 - FALSE_ALARMS)))
+        again = [damaged(n, rng) for f in families for n in notices[f] for _ in range(COPIES)]
+        least = float(np.quantile(model.probabilities(again)[:, :-1].max(axis=1), 1 - PASSED))
+        alarms = float(np.quantile(model.probabilities(unseen)[:, :-1].max(axis=1), 1 - FALSE_ALARMS))
+        model.limit = max(0.5, min(alarms, least))
     return model
 
 
