@@ -151,14 +151,15 @@ class LicenseModel:
         return sums / sums.sum(axis=1, keepdims=True)
 
     def find(self, paragraphs: Sequence[bytes]) -> list[tuple[int, str, float, float]]:
-        """Paragraph, family, probability and template overlap of each confirmed licence."""
-        shares = self.probabilities(paragraphs)[:, :-1]
+        """Paragraph, family, probability and template overlap of each confirmed licence.
+
+        The probability is that of any licence, so a paragraph may state several.
+        """
+        shares = self.probabilities(paragraphs)
         found = []
-        for i in np.flatnonzero(shares.max(axis=1) > self.limit):
-            best = int(shares[i].argmax())
-            overlap = self.templates.confirm(paragraphs[i]).get(self.families[best])
-            if overlap:
-                found.append((int(i), self.families[best], float(shares[i, best]), overlap))
+        for i in np.flatnonzero(1 - shares[:, -1] > self.limit):
+            for family, overlap in self.templates.confirm(paragraphs[i]).items():
+                found.append((int(i), family, float(1 - shares[i, -1]), overlap))
         return found
 
 
@@ -199,8 +200,8 @@ def train_licenses(prose: Sequence[str], notices: dict[str, Sequence[str]] = NOT
     unseen = ordinary[1::2]
     if unseen:
         again = [damaged(n, rng) for f in families for n in notices[f] for _ in range(COPIES)]
-        least = float(np.quantile(model.probabilities(again)[:, :-1].max(axis=1), 1 - PASSED))
-        alarms = float(np.quantile(model.probabilities(unseen)[:, :-1].max(axis=1), 1 - FALSE_ALARMS))
+        least = float(np.quantile(1 - model.probabilities(again)[:, -1], 1 - PASSED))
+        alarms = float(np.quantile(1 - model.probabilities(unseen)[:, -1], 1 - FALSE_ALARMS))
         model.limit = max(0.5, min(alarms, least))
     return model
 
@@ -213,7 +214,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     empty texts state no licence; repeated rows each get a row.
 
     Returns ``doc_id``, the sorted ``licenses``, and ``matches`` with the line number from 0,
-    family, probability and template overlap of each.
+    family, probability that the line states a licence, and template overlap of each.
     """
     total = docs.count()
     place = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
