@@ -57,6 +57,17 @@ NOTICES = {
         "Licensed under the MIT license.",
     ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License 2.0."),
+    "All-rights-reserved": ("All rights reserved.", "Copyright 2020 by the author. All rights reserved.", "© 2020 The Company, Inc. All Rights Reserved."),
+    "unknown": (
+        "Licensed under the Eclipse Public License 2.0.",
+        "Distributed under the terms of the ISC license.",
+        "Released under the Artistic License.",
+        "This work is in the public domain.",
+        "Some rights reserved.",
+        "No part of this work may be reproduced or copied without prior written permission.",
+        "Proprietary and confidential. Do not distribute.",
+        "Free for personal and non-commercial use only.",
+    ),
 }
 #: Names by which a notice refers to its licence, as patterns over lower-case words.
 NAMES = {
@@ -73,6 +84,13 @@ NAMES = {
 }
 #: Words that make a name part of a notice: MIT and Apache are more than licences.
 LICENSING = r" (?:un|sub|re)?licens\w* | (?:released|distributed|available|published|provided) under | free software "
+#: Phrases of any notice; one that names no family above is of an unknown licence.
+UNKNOWN = (
+    r" licensed (?:under|to|by|for) | (?:released|distributed|available|published|provided|terms) (?:\S+ ){0,4}(?:under|of) (?:\S+ ){0,8}licenses? "
+    r"| licenses? (?:identifier|version|v?\d\S*) | rights (?:are )?reserved | public domain | proprietary and confidential "
+    r"| (?:without|prior|written|express) (?:\S+ ){0,3}permission | permission (?:is|to) (?:\S+ )?(?:granted|copy|use|reproduce|distribute) "
+    r"| (?:not|be) (?:copy|copied|reproduced?|redistributed?|distributed?) | free for (?:\S+ ){1,4}use "
+)
 FEATURES = 1 << 15
 GRAMS = 3
 #: Damaged copies of each notice, and corpus paragraphs, that the classifier learns from.
@@ -115,14 +133,14 @@ class Templates:
 
     def __init__(self, notices: dict[str, Sequence[str]], names: dict[str, str]):
         self.names = {f: re.compile(f" (?:{names[f]})(?= )") for f in notices if f in names}
-        self.notices = {f: [word_pairs(n.encode()) for n in notices[f] if f not in self.named(n.encode())] for f in notices}
+        self.notices = {f: [word_pairs(n.encode()) for n in notices[f] if f not in self.named(n.encode())] for f in notices if f != "unknown"}
 
     def named(self, text: bytes) -> list[str]:
         words = plain_words(text)
         return [f for f, name in self.names.items() if name.search(words)] if re.search(LICENSING, words) else []
 
     def confirm(self, text: bytes) -> dict[str, float]:
-        """Families whose notice ``text`` holds, with the part of the template found."""
+        """Families whose notice ``text`` holds, else ``unknown`` for another notice, with the part of the template found."""
         found = dict.fromkeys(self.named(text), 1.0)
         own = word_pairs(text)
         for family, notices in self.notices.items():
@@ -131,7 +149,7 @@ class Templates:
                 overlap = shared / max(min(len(own), len(notice)), 1)
                 if shared >= min(LEAST_PAIRS, len(notice)) and overlap >= TEMPLATE_OVERLAP:
                     found[family] = max(found.get(family, 0.0), overlap)
-        return found
+        return found or ({"unknown": 1.0} if re.search(UNKNOWN, plain_words(text)) else {})
 
 
 @dataclass
@@ -210,8 +228,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licences stated in the paragraphs (lines) of each whole text of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``. Ordinary prose is learned from about
-    ``PROSE`` paragraphs of the corpus, one from each of as many documents. Null and
-    empty texts state no licence; repeated rows each get a row.
+    ``PROSE`` paragraphs of the corpus, one from each of as many documents. Notices of
+    other licences count as ``unknown``. Null and empty texts state no licence; repeated
+    rows each get a row.
 
     Returns ``doc_id``, the sorted ``licenses``, and ``matches`` with the line number from 0,
     family, probability that the line states a licence, and template overlap of each.
