@@ -22,7 +22,10 @@ MIN_VALUE = 6
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 ALPHABET = "0123456789abcdefABCDEFGHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz+/_-"
 WINDOW = 20
-#: Bits per character from which a window counts as random, by character class.
+#: Places in ``ALPHABET``, from 1, up to which characters are hex digits. Dashes, at its
+#: end, go with either class.
+HEX_DIGITS = 22
+#: Bits per character from which a window counts as random, by the class of its characters.
 HEX_BITS, BASE64_BITS = 3.0, 3.7
 #: Candidates that are not secrets: words and paths without digits, plain numbers,
 #: digit-free identifiers with a counter, and documented placeholder keys.
@@ -57,19 +60,19 @@ def match_spans(text: Column, pattern: str, rank: int, keep_value: int = 0) -> C
 def random_spans(value: Column) -> Column:
     """Stretches (start, end) of a string whose windows are all too random for their class."""
     weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)])
-    limit = F.when(F.regexp_like(value, F.lit("^[0-9A-Fa-f]+$")), HEX_BITS).otherwise(BASE64_BITS)
     none = F.array().cast("array<struct<start:int,end:int>>")
     first = F.struct(
-        F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), none.alias("spans")
+        F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("wide"), none.alias("spans")
     )
 
     def moved(state: Column, code: Column, by: int) -> Column:
-        """Counts and sum of c * log2(c) after one character enters or leaves."""
+        """Counts, sum of c * log2(c) and number beyond hex after one character enters or leaves."""
         old = F.get(state["counts"], code)
         counts = F.transform(state["counts"], lambda c, k: F.when(k == code, c + by).otherwise(c))
         return F.struct(
             counts.alias("counts"),
             (state["sum"] + F.get(weight, old + by) - F.get(weight, old)).alias("sum"),
+            (state["wide"] + F.when((code > HEX_DIGITS) & (code < len(ALPHABET)), by).otherwise(0)).alias("wide"),
             state["spans"].alias("spans"),
         )
 
@@ -82,12 +85,13 @@ def random_spans(value: Column) -> Column:
     def note(state: Column, i: Column) -> Column:
         """Add the window that ends at ``i`` if it is random, joined to the last one it touches."""
         bits = math.log2(WINDOW) - state["sum"] / WINDOW
+        limit = F.when(state["wide"] == 0, HEX_BITS).otherwise(BASE64_BITS)
         last = F.element_at(state["spans"], -1)
         joined = (F.size(state["spans"]) > 0) & (F.coalesce(last["end"], F.lit(-1)) >= i - WINDOW)
         span = F.struct(F.when(joined, last["start"]).otherwise(i - WINDOW).alias("start"), i.alias("end"))
         before = F.when(joined, F.slice(state["spans"], 1, F.size(state["spans"]) - 1)).otherwise(state["spans"])
         spans = F.when((i >= WINDOW) & (bits >= limit), F.concat(before, F.array(span))).otherwise(state["spans"])
-        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), spans.alias("spans"))
+        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), state["wide"].alias("wide"), spans.alias("spans"))
 
     # Each character takes three steps, so that no step's state is written out twice.
     steps = F.sequence(F.lit(0), 3 * F.length(value) - 1)

@@ -66,6 +66,19 @@ def test_secrets(spark):
     assert scan_secrets(empty_documents(spark)).count() == 0
 
 
+def random_stretches(spark, texts):
+    found = scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id INT, text STRING")).collect()
+    return {r.doc_id: [r_text[s.start : s.end] for s in r.spans if KINDS[s.rank] == "entropy"] for r in found for r_text in [texts[r.doc_id]]}
+
+
+def test_hex_keys_with_a_prefix_or_dashes(spark):
+    # Made-up keys for the test.
+    digits = "7C1E9A04D2B85F3607CE4A91BD28F563"
+    parts = [digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:]]
+    found = random_stretches(spark, [digits, f"KEY-{digits}", "-".join(parts)])
+    assert found[0] == [digits] and found[1][0].endswith(digits) and found[2] == ["-".join(parts)]
+
+
 def test_url_rules_and_aliases(spark):
     rules = [("block", "bad.com", "/"), ("allow", "bad.com", "/ok/"), ("block", "com", "/x")]
     canonical = '<head><link rel="canonical" href="{}"></head>'
