@@ -27,9 +27,16 @@ WINDOW = 20
 HEX_DIGITS = 22
 #: Bits per character from which a window counts as random, by the class of its characters.
 HEX_BITS, BASE64_BITS = 3.0, 3.7
-#: Candidates that are not secrets: words and paths without digits, plain numbers,
-#: digit-free identifiers with a counter, and documented placeholder keys.
-ALLOWED = (r"^[A-Za-z+/_-]+$", r"^[0-9+/_-]+$", r"^[A-Za-z+/_-]+[0-9]{1,4}$", r"(?i)example|placeholder|x{8}|0{12}")
+#: Words, paths and identifiers without digits but for a number at the end. Every part
+#: has one case or is CamelCase, which random letters hardly ever are. What holds for a
+#: string also holds for each stretch of it.
+WORDS = (
+    r"^(?:[A-Z]+|[A-Z]?[a-z]*)(?:[A-Z][a-z]{2,}|(?:A[mnst]|B[ey]|Do|Go|He|I[dfnost]|M[ey]|No|O[fnr]|So|To|U[ps]|We)(?![a-z])|[+/_-](?:[A-Z]+(?![a-z])|[A-Z]?[a-z]+)?)*"
+    r"(?:[A-Z][a-z]?)?[0-9+/_-]*$"
+)
+#: Random stretches that are not secrets: words, plain numbers, and placeholder keys,
+#: which hold EXAMPLE in the key itself and not in a folder before it.
+ALLOWED = (WORDS, r"(?i)[a-z0-9]{6}example(?![a-z]*[+/_-])|placeholder(?![a-z]*[+/_-])|x{4}|0{6}")
 
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -110,7 +117,7 @@ def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
 
     Kinds: ``assign`` (a credential name with a value), ``access`` (an access key id),
     ``hex`` (a long hex string), and ``entropy`` (a stretch too random for its character
-    class, unless its string matches a pattern of ``allowed``). Spans of different kinds
+    class, unless the stretch matches a pattern of ``allowed``). Spans of different kinds
     may overlap. Null texts count as empty and have no spans; repeated rows each get one.
 
     Returns ``doc_id`` and ``spans``: an array of (start, rank, end), ordered by start
@@ -131,20 +138,20 @@ def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
             lambda c: F.struct(c["start"].alias("start"), F.substr(F.col("text"), c["start"] + 1, c["end"] - c["start"]).alias("value")),
         ).alias("candidates"),
     )
-    suspicious = F.filter(
-        "candidates", lambda c: ~reduce(Column.__or__, [F.regexp_like(c["value"], F.lit(p)) for p in allowed], F.lit(False))
-    )
-    random = F.flatten(
-        F.transform(
-            suspicious,
-            lambda c: F.transform(
-                random_spans(c["value"]),
-                lambda s: F.struct(
-                    (c["start"] + s["start"]).alias("start"), F.lit(3).alias("rank"), (c["start"] + s["end"]).alias("end")
-                ),
-            ),
+
+    def harmless(value: Column) -> Column:
+        return reduce(Column.__or__, [F.regexp_like(value, F.lit(p)) for p in allowed], F.lit(False))
+
+    def stretches(c: Column) -> Column:
+        kept = F.filter(random_spans(c["value"]), lambda s: ~harmless(F.substr(c["value"], s["start"] + 1, s["end"] - s["start"])))
+        return F.transform(
+            kept,
+            lambda s: F.struct((c["start"] + s["start"]).alias("start"), F.lit(3).alias("rank"), (c["start"] + s["end"]).alias("end")),
         )
-    )
+
+    # Strings of words need no entropy: none of their stretches would stay.
+    suspicious = F.filter("candidates", lambda c: ~F.regexp_like(c["value"], F.lit(WORDS))) if WORDS in allowed else F.col("candidates")
+    random = F.flatten(F.transform(suspicious, stretches))
     return found.select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
 
 

@@ -75,8 +75,17 @@ def test_hex_keys_with_a_prefix_or_dashes(spark):
     # Made-up keys for the test.
     digits = "7C1E9A04D2B85F3607CE4A91BD28F563"
     parts = [digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:]]
-    found = random_stretches(spark, [digits, f"KEY-{digits}", "-".join(parts)])
-    assert found[0] == [digits] and found[1][0].endswith(digits) and found[2] == ["-".join(parts)]
+    found = random_stretches(spark, [digits, f"KEY-{digits}", "-".join(parts), "build-20240102-103045-998"])
+    assert found[0] == [digits] and found[1][0].endswith(digits) and found[2] == ["-".join(parts)] and not found[3]
+
+
+def test_keys_without_digits_or_in_an_example_folder(spark):
+    # Made-up keys for the test.
+    letters, key = "qZvKmXpLtRwNbYcFgHjD", "qZ7vK2mX9pL4tR8wN3bY6cF1"
+    texts = [letters, f"{letters}42", f"examples/{key}", "AbstractSingletonProxyFactoryBean2", "docs/ReadMe/numberOfItemsInStock", f"{key}EXAMPLEKEY"]
+    found = random_stretches(spark, texts)
+    assert found[0] == [letters] and found[1][0].startswith(letters) and found[2][0].endswith(key)
+    assert not found[3] and not found[4] and not found[5]
 
 
 def test_url_rules_and_aliases(spark):
