@@ -5,6 +5,9 @@ where a passage could start is therefore filed under such a fragment, together w
 bytes around it; only fragments that occur twice are looked at. Their surroundings go
 into an enhanced suffix array, and a scan over its interval tree of common prefixes
 gives every maximal repeat with all its occurrences.
+
+A fragment of very common text has too many surroundings for one array. Its passages are
+filed again under most of their own bytes, and what is still too common by whole passages.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.staging import stage
 from quire.llm.wordhash import mix, powers
 
 #: Bytes from which a repeated string is removed, and length of the fragments it is filed under.
@@ -25,6 +29,10 @@ PASSAGE = 400
 FRAGMENT = 48
 #: Bytes that one suffix array covers; a larger fragment group still goes into one.
 ARRAY_BYTES = 1 << 20
+#: Places in one fragment group; those of a larger one are filed again.
+GROUP = 4000
+#: Steps from a common fragment at which the longer strings begin that replace it.
+STEP = 44
 
 _DIVERSE = -1
 
@@ -152,6 +160,35 @@ def _file_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": keys, "fragment": found[0], "first": found[1], "last": found[2]})
 
 
+def _file_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Places under common fragments, filed under all but ``STEP - 1`` bytes of their passages.
+
+    The longer string begins a whole number of steps before the fragment, as early as the
+    passage allows, so it depends on the passage alone.
+    """
+    for batch in batches:
+        rows = []
+        for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
+            raw = np.frombuffer(text, dtype=np.uint8)
+            short, long = window_hashes(raw, FRAGMENT).view(np.int64), window_hashes(raw, PASSAGE - STEP + 1).view(np.int64)
+            for w in wanted:
+                first, last = w["first"], w["last"]
+                at = last + int(np.argmax(short[last : first + PASSAGE - FRAGMENT + 1] == w["fragment"]))
+                for steps in range((at - last) // STEP, (at - first) // STEP + 1):
+                    begin = at - steps * STEP
+                    rows.append((key, int(long[begin]), max(first, begin - STEP + 1), min(last, begin)))
+        yield pd.DataFrame(rows, columns=["key", "fragment", "first", "last"])
+
+
+def _file_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Digest and start of every single passage at the wanted places."""
+    for batch in batches:
+        for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
+            starts = sorted({s for w in wanted for s in range(w["first"], w["last"] + 1)})
+            digests = [hashlib.md5(text[s : s + PASSAGE]).digest() for s in starts]
+            yield pd.DataFrame({"key": [key] * len(starts), "passage": digests, "start": starts})
+
+
 def _cut_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes around each wanted fragment; equal ones of a text are sent once."""
     for batch in batches:
@@ -233,23 +270,37 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     long = texts.where(F.length("text") >= PASSAGE).select("key", "text")
     place = "key BINARY, fragment BIGINT, first INT, last INT"
     filed = long.mapInPandas(_file_fragments, place).dropDuplicates(["key", "fragment", "first"])
-    common = filed.groupBy("fragment").agg(F.count("*").alias("n")).where("n > 1").select("fragment")
-    wanted = filed.join(common, "fragment").groupBy("key").agg(F.collect_list(F.struct("fragment", "first", "last")).alias("wanted"))
     unique = long.groupBy("key").agg(F.first("text").alias("text"))
-    spans = (
-        unique.join(wanted, "key")
+
+    def groups(places: DataFrame, size: str) -> DataFrame:
+        common = places.groupBy("fragment").agg(F.count("*").alias("n")).where(size).select("fragment")
+        return places.join(common, "fragment").select("key", "fragment", "first", "last")
+
+    def texts_at(places: DataFrame) -> DataFrame:
+        return unique.join(places.groupBy("key").agg(F.collect_list(F.struct("fragment", "first", "last")).alias("wanted")), "key")
+
+    few, many = f"n BETWEEN 2 AND {GROUP}", f"n > {GROUP}"
+    small, large, whole = groups(filed, few), stage(groups(filed, many), "common-fragments"), None
+    if not large.isEmpty():
+        again = stage(texts_at(large).mapInPandas(_file_again, place), "common-passages")
+        small = small.unionByName(groups(again, few))
+        passages = texts_at(groups(again, many)).mapInPandas(_file_passages, "key BINARY, passage BINARY, start INT")
+        twice = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
+        whole = passages.join(twice, "passage").select("key", "start", (F.col("start") + PASSAGE).alias("end"))
+    found = (
+        texts_at(small)
         .mapInPandas(_cut_contexts, "key BINARY, fragment BIGINT, context BINARY, starts ARRAY<INT>")
         .repartition("fragment")
         .sortWithinPartitions("fragment")
         .mapInPandas(_find_repeats, "key BINARY, start INT, end INT")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
+    found = found if whole is None else found.unionByName(whole)
+    spans = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = "key BINARY, n_removed BIGINT, n_spans BIGINT, kept BINARY, kept_sha256 STRING"
-    found = unique.join(spans, "key").mapInPandas(_cut_out, cut)
+    cuts = unique.join(spans, "key").mapInPandas(_cut_out, cut)
     copies = long.groupBy("key").agg(F.count("*").alias("copies"))
     rows = texts.select("doc_id", "key", F.length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("sha"), "text")
-    rows = rows.join(copies.where("copies > 1"), "key", "left").join(found, "key", "left")
+    rows = rows.join(copies.where("copies > 1"), "key", "left").join(cuts, "key", "left")
     copied = F.col("copies").isNotNull()
     columns = [
         "doc_id",

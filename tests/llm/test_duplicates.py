@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from quire.llm import near_dups
+from quire.llm import near_dups, repeats
 from quire.llm.components import connected_components
 from quire.llm.exact_dedup import PatriciaTrie, drop_copies, exact_copies
 from quire.llm.near_dups import drop_near_duplicates, near_duplicates
@@ -155,3 +155,24 @@ def test_remove_repeats(spark):
     found = remove_repeats(docs).collect()
     assert Counter((*r[:5], bytes(r.kept)) for r in found) == wanted
     assert remove_repeats(empty_documents(spark)).count() == 0
+
+
+def test_common_text_is_spread_over_groups(spark, monkeypatch):
+    line, passage = prose(40, 15), prose(41, 70)[: PASSAGE - 10]
+    copied = [prose(i, 60) + line + prose(i + 1, 70) for i in (50, 60)]
+    texts = [prose(i, 70) + line + prose(i + 100, 70) for i in range(100, 130)]
+    texts += [prose(i, 20) + passage + "abc"[i % 3] * 12 + prose(i + 100, 20) for i in range(300, 330)]
+    texts += [copied[0] + "x", "y" + copied[0], copied[1], copied[1] + copied[1]]
+    search = repeats._find_repeats
+
+    def search_small_groups(batches):
+        batches = list(batches)
+        assert max(Counter(f for b in batches for f in b["fragment"]).values(), default=0) <= 5
+        return search(iter(batches))
+
+    monkeypatch.setattr(repeats, "GROUP", 5, raising=False)
+    monkeypatch.setattr(repeats, "_find_repeats", search_small_groups)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    marks = repeated_bytes([t.encode() for t in texts])
+    found = {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()}
+    assert found == {i: int(m.sum()) for i, m in enumerate(marks)} and sum(found.values()) > 0
