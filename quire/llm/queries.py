@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, exact_dedup, language, licenses, mixing, near_dups, quality, repeats, secrets, url_filter
+from quire.llm import (
+    decontaminate,
+    exact_dedup,
+    language,
+    lexical_search,
+    licenses,
+    mixing,
+    near_dups,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    url_filter,
+)
 from quire.llm.sampling import crc_fold
 from quire.sources.tables import table_path
 
@@ -106,3 +119,17 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document without passages that occur elsewhere."""
     return repeats.remove_repeats(documents(spark, tables_dir), with_text=False)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    return lexical_search.rank_documents(
+        documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark"))
+    )
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the component that close fingerprints join it to."""
+    found = simhash.simhash_components(documents(spark, tables_dir))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")

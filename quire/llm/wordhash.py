@@ -5,6 +5,7 @@ Words are runs of ASCII letters (lower-cased), digits and non-ASCII characters.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -52,6 +53,27 @@ def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield start, held
 
 
+_BETWEEN = re.compile(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
+
+
+def pieces(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """All texts, long ones cut between words: about ``CHUNK_BYTES`` at a time, with each piece's text number."""
+    owners, held, size = [], [], 0
+    for i, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            cut = _BETWEEN.search(text, start + CHUNK_BYTES)
+            end = cut.start() if cut else len(text)
+            owners.append(i)
+            held.append(text[start:end])
+            size, start = size + end - start, end
+            if size >= CHUNK_BYTES:
+                yield owners, held
+                owners, held, size = [], [], 0
+    if held:
+        yield owners, held
+
+
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and where each text's words begin (one entry more than texts)."""
     raw = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)
