@@ -73,3 +73,18 @@ def number_per_group(df: DataFrame, group: str, order: list[Column], pos: str =
     first = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_at").alias("_first"))
     joined = numbered.join(first, F.col(group).eqNullSafe(F.col("_group")))
     return joined.withColumn(pos, F.col("_at") - F.col("_first") + 1).drop("_at", "_group", "_first")
+
+
+def with_next(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the next larger ``value`` of the same ``group``, NULL for the last one.
+
+    Each (group, value) comes once in ``df``. Rows are numbered over all groups and each
+    meets its successor in a join on that number, so a group may be of any size.
+    """
+    numbered = number_in_order(df, [F.col(group).asc(), F.col(value).asc()], "_at")
+    following = numbered.select(
+        (F.col("_at") - 1).alias("_at"), F.col(group).alias("_group"), F.col(value).alias("_value")
+    )
+    same = F.col(group).eqNullSafe(F.col("_group"))
+    joined = numbered.join(following, "_at", "left")
+    return joined.withColumn(name, F.when(same, F.col("_value"))).drop("_at", "_group", "_value")
