@@ -43,6 +43,22 @@ def features(text: str | None) -> np.ndarray:
     return np.flatnonzero(found)
 
 
+def packed(found: np.ndarray) -> bytes:
+    """Features as numbers, or as one bit each if there are many: ``FEATURES`` / 8 bytes at most."""
+    if found.size < FEATURES // 32:
+        return found.astype(np.int32).tobytes()
+    bits = np.zeros(FEATURES, dtype=bool)
+    bits[found] = True
+    return np.packbits(bits).tobytes()
+
+
+def unpacked(row: bytes) -> np.ndarray:
+    """The features that ``packed`` made ``row`` from."""
+    if len(row) < FEATURES // 8:
+        return np.frombuffer(row, dtype=np.int32)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(row, dtype=np.uint8)))
+
+
 @dataclass
 class QualityModel:
     """Weight of each hashed n-gram, and the calibration of margins to probabilities."""
@@ -61,8 +77,8 @@ class QualityModel:
         return float(1.0 / (1.0 + np.exp(-np.clip(z, -500, 500))))
 
 
-def fit_quality(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs: int = 30) -> QualityModel:
-    """Fit on the features of labelled texts; one in five is kept for the calibration.
+def fit_quality(rows: list[bytes], labels: np.ndarray, cost: float = 1.0, epochs: int = 30) -> QualityModel:
+    """Fit on the packed features of labelled texts; one in five is kept for the calibration.
 
     With a single class or no rows, the model returns the share of good labels.
     """
@@ -76,21 +92,23 @@ def fit_quality(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, e
         return QualityModel(np.zeros(FEATURES), 0.0, 0.0, float(np.log(share / (1 - share))))
     counts = np.ones((2, FEATURES))
     for i in fit:
-        counts[int(signs[i] > 0), rows[i]] += 1
+        counts[int(signs[i] > 0), unpacked(rows[i])] += 1
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    inputs = {i: ratio[rows[i]] / max(len(rows[i]), 1) ** 0.5 for i in order}
-    squares = {i: float(x @ x) + 1.0 for i, x in inputs.items()}
+    inputs = lambda found: ratio[found] / max(len(found), 1) ** 0.5
+    squares = {i: float(x @ x) + 1.0 for i in fit for x in [inputs(unpacked(rows[i]))]}
     weights, bias, duals = np.zeros(FEATURES), 0.0, np.zeros(len(rows))
     for _ in range(epochs):
         for i in rng.permutation(fit):
-            slack = signs[i] * (inputs[i] @ weights[rows[i]] + bias) - 1.0
+            found = unpacked(rows[i])
+            own = inputs(found)
+            slack = signs[i] * (own @ weights[found] + bias) - 1.0
             new = min(max(duals[i] - slack / squares[i], 0.0), cost)
             step, duals[i] = (new - duals[i]) * signs[i], new
             if step:
-                weights[rows[i]] += step * inputs[i]
+                weights[found] += step * own
                 bias += step
     model = QualityModel(weights * ratio, bias, 1.0, 0.0)
-    margins = np.array([model.margin(rows[i]) for i in rest])
+    margins = np.array([model.margin(unpacked(rows[i])) for i in rest])
     model.slope, model.offset = calibrate(margins, labels[rest] > 0)
     return model
 
@@ -110,20 +128,20 @@ def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 def _feature_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "found": [features(t) for t in batch["text"]]})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "found": [packed(features(t)) for t in batch["text"]]})
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, docs_per_class: int = TRAINING_DOCS) -> QualityModel:
     """A model from the ``quality`` (0 or 1) that ``labels`` gives to some of ``docs``.
 
-    Fitted on about ``docs_per_class`` documents of each class, which bounds what
-    reaches the driver; rows without a label don't count.
+    Fitted on about ``docs_per_class`` documents of each class, which bounds what every
+    executor and the driver get, however long texts are; rows without a label don't count.
     """
     chosen = sample_labelled(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "quality", docs_per_class)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
-    sample = rows.mapInPandas(_feature_rows, "doc_id BIGINT, quality INT, found ARRAY<INT>").toPandas()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
+    sample = rows.mapInPandas(_feature_rows, "doc_id BIGINT, quality INT, found BINARY").toPandas()
     sample = sample.sort_values("doc_id", kind="stable")
-    return fit_quality([np.asarray(x, dtype=np.int64) for x in sample["found"]], sample["quality"].to_numpy())
+    return fit_quality([bytes(x) for x in sample["found"]], sample["quality"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
