@@ -135,17 +135,34 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(_keep_similar, pairs.select("a", "b").schema)
 
 
-def with_centers(buckets: DataFrame) -> DataFrame:
-    """Pairs of each text with the center of each of its buckets.
+def bucket_centers(buckets: DataFrame) -> DataFrame:
+    """Each text of each bucket with the bucket's center: (band, a, met, b).
 
-    That is the text which meets most others in all its buckets. The least changed copy
-    of a group is such a text, and most of the group is similar to it.
+    That is the text which meets most others in all its buckets (``met``). The least
+    changed copy of a group is such a text, and most of the group is similar to it.
     """
     met = buckets.groupBy("node").agg(F.sum("n").alias("met"))
     members = buckets.join(met, "node")
     centers = members.groupBy("band").agg(F.max(F.struct("met", "node")).alias("center"))
-    pairs = members.join(centers, "band").select(F.col("node").alias("a"), F.col("center.node").alias("b"))
-    return pairs.where("a <> b").distinct()
+    return members.join(centers, "band").select("band", F.col("node").alias("a"), F.col("center.met").alias("met"), F.col("center.node").alias("b"))
+
+
+def central_links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links of texts with the centers of their buckets, as many as it takes to connect them.
+
+    Each text is first compared with the center that meets most others, which connects
+    most of a group at one comparison for each member. Only centers that this leaves in
+    another class are compared then.
+    """
+    centered = stage(bucket_centers(buckets), "centers")
+    first = centered.groupBy("a").agg(F.max(F.struct("met", "b")).alias("center")).select("a", F.col("center.b").alias("b"))
+    links = stage(similar_pairs(first.where("a <> b"), texts), "similar")
+    classes = connected_components(links)
+    of = lambda end: classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
+    left = centered.where("a <> b").select("a", "b").distinct().join(of("a"), "a", "left").join(of("b"), "b", "left")
+    apart = left.where("coalesce(class_a, a) <> coalesce(class_b, b)").select("a", "b")
+    tried = first.join(apart, ["a", "b"], "left_semi")
+    return links.unionAll(stage(similar_pairs(apart.join(tried, ["a", "b"], "left_anti"), texts), "similar"))
 
 
 def across_classes(buckets: DataFrame, classes: DataFrame, signed: DataFrame) -> DataFrame:
@@ -182,8 +199,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words is one shingle. Null counts as empty; texts without words only match
     identical ones. Repeated rows each get a row.
 
-    In a band's bucket, texts are first compared with one of them. What that links needs
-    no more pairs. Then texts outside the largest class of their bucket are compared with
+    In a band's bucket, texts are first compared with one of them, its center. What that
+    links needs no more pairs. Then texts outside the largest class of their bucket are compared with
     all of other classes there, unless sketches of the signatures show that they are not
     similar. So no shared band is left unexamined, and a large group of copies costs a few
     comparisons per member.
@@ -205,7 +222,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         texts.groupBy("node").agg(F.first("text").alias("text")).join(involved, "node").select("node", "text"), "bucket-texts"
     )
 
-    links = stage(similar_pairs(with_centers(buckets), unique), "similar")
+    links = central_links(buckets, unique)
     classes = involved.join(connected_components(links), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
