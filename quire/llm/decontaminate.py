@@ -82,31 +82,22 @@ def covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), zero, add, lambda done: done["total"])
 
 
-def find_benchmark_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Words of each document that lie in a window of a benchmark item.
-
-    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``.
-    A window is ``WINDOW_WORDS`` consecutive words, or a whole shorter item; items and
-    documents without words match nothing. Null texts have no words; an item without id
-    marks words but is not listed. Repeated documents each get a row.
+def window_matches(texts: DataFrame, benchmark: DataFrame, how: str) -> DataFrame:
+    """Where windows of ``benchmark`` occur in ``texts`` (``row``, ``words``, ``n_words`` and more).
 
-    Returns ``row`` (a number per input row), ``doc_id``, ``n_words``, ``n_hit`` and the
-    sorted ``items`` whose windows occur.
+    Returns the columns of ``texts`` but ``words`` with the ``items`` and ``span`` of each
+    match. With ``how`` "left", every text also has a row without a match.
     """
     windows = item_windows(benchmark)
     widths = windows.groupBy("width").agg(F.count("*").alias("n")).collect()  # at most SHINGLE_WORDS rows
     blocks = -(-sum(r.n for r in widths) // BLOCK_WINDOWS) or 1
-    texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id"), words(F.col("text")).alias("words")
-    ).withColumn("n_words", F.size("words"))
+    own = [c for c in texts.columns if c != "words"]
     # The leading null keeps a row for documents without any match.
     hashes = F.concat(
         F.array(F.lit(None).cast("bigint")),
         *[shingles(F.col("words"), F.col("n_words"), r.width) for r in sorted(widths, key=lambda r: r.width)],
     )
-    places = texts.withColumn("hashes", hashes).select(
-        "row", "doc_id", "words", "n_words", F.posexplode("hashes").alias("at", "shingle_here")
-    )
+    places = texts.withColumn("hashes", hashes).select(*own, "words", F.posexplode("hashes").alias("at", "shingle_here"))
     start = F.pmod(F.col("at") - 1, F.greatest("n_words", F.lit(1))) - F.col("place")
     same = (
         (F.col("shingle_here") == F.col("shingle"))
@@ -115,16 +106,33 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")) == F.col("window"))
     )
     passes = [
-        places.join(F.broadcast(windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == b)), same, "left")
+        places.join(F.broadcast(windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == b)), same, how)
         .where((F.col("at") == 0) | F.col("length").isNotNull())
         .select(
-            "row", "doc_id", "n_words", "items",
+            *own, "items",
             F.when(F.col("length").isNotNull(), F.struct(start.alias("start"), "length")).alias("span"),
         )
         for b in range(blocks)
     ]
+    return reduce(DataFrame.unionAll, passes)
+
+
+def find_benchmark_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Words of each document that lie in a window of a benchmark item.
+
+    ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``.
+    A window is ``WINDOW_WORDS`` consecutive words, or a whole shorter item; items and
+    documents without words match nothing. Null texts have no words; an item without id
+    marks words but is not listed. Repeated documents each get a row.
+
+    Returns ``row`` (a number per input row), ``doc_id``, ``n_words``, ``n_hit`` and the
+    sorted ``items`` whose windows occur.
+    """
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id"), words(F.col("text")).alias("words")
+    ).withColumn("n_words", F.size("words"))
     return (
-        reduce(DataFrame.unionAll, passes)
+        window_matches(texts, benchmark, "left")
         .groupBy("row", "doc_id", "n_words")
         .agg(F.collect_set("span").alias("spans"), F.collect_set("items").alias("items"))
         .select(
@@ -138,11 +146,15 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that repeat a window of a benchmark item."""
+    """``docs`` without those that repeat a window of a benchmark item.
+
+    Only the numbers of contaminated rows are gathered, and then leave out these rows.
+    """
     rows = stage(
         docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")),
         "decontaminate",
     )
-    found = find_benchmark_words(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("row"))
+    # explode() keeps Spark from working the words out again for each shingle.
+    texts = rows.select("row", F.explode(F.array(words(F.col("doc.text")))).alias("words")).withColumn("n_words", F.size("words"))
+    hit = stage(window_matches(texts, benchmark, "inner").select("row").distinct(), "contaminated")
     return rows.join(hit, "row", "left_anti").select("doc.*")

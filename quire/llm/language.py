@@ -148,8 +148,9 @@ def identify_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
         return pd.DataFrame([model.value.predict(t) for t in texts], columns=["lang", "score", "bits"])
 
     kept = [docs[c] for c in docs.columns if c not in ("lang_pred", "score", "bits_per_byte")]
-    return docs.select(*kept, predict(docs["text"]).alias("_found")).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "bits_per_byte")],
+    kept = F.struct(*kept).alias("doc")
+    return docs.select(kept, predict(docs["text"]).alias("_found")).select(
+        "doc.*",
         F.col("_found.lang").alias("lang_pred"),
         F.col("_found.score").alias("score"),
         F.col("_found.bits").alias("bits_per_byte"),
@@ -159,8 +160,10 @@ def identify_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` in one of the languages that its own labels name, with ``lang`` as predicted.
 
-    Texts without letters go, and noise that no language's statistics shorten.
+    Texts without letters go, and noise that no language's statistics shorten. All other
+    columns stay as they are, whatever their names.
     """
-    found = identify_language(docs, train_languages(docs))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["text"].alias("text"))
+    found = identify_language(rows, train_languages(docs))
     known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("bits_per_byte") < NOISE_BITS))
-    return known.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
+    return known.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])

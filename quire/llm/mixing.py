@@ -158,7 +158,8 @@ def mix_sources(
 def draw_mix(docs: DataFrame) -> DataFrame:
     """The documents that ``mix_sources`` takes, with ``copies`` and its other columns.
 
-    Documents that share id, source and size are taken equally often.
+    ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` take the place of input
+    columns with these names; all others stay as they are. Documents that share id, source and size are taken equally often.
     """
     added = ["size", "source_size", "target", "copies", "taken"]
     mix = mix_sources(docs).where("copies > 0").groupBy("doc_id", "source", "size")
