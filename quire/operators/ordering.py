@@ -88,3 +88,24 @@ def with_next(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
     same = F.col(group).eqNullSafe(F.col("_group"))
     joined = numbered.join(following, "_at", "left")
     return joined.withColumn(name, F.when(same, F.col("_value"))).drop("_at", "_group", "_value")
+
+
+def quantile_per_group(rows: DataFrame, group: str, value: str, percent: int, name: str, coarse: int = 1_000_000) -> DataFrame:
+    """(group, name): the smallest whole-number ``value`` that ``percent`` of a group's rows don't exceed.
+
+    Exact for groups of any size: rows are counted by value, the counts of each stretch of
+    ``coarse`` values give the stretch that holds the quantile, and only the counts within
+    that one are summed up. No group's rows meet in one place.
+    """
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("stretch", F.floor(F.col(value) / coarse)).checkpoint()
+    wanted = counts.groupBy(group).agg(F.ceil(F.sum("n") * percent / F.lit(100)).alias("wanted"))
+
+    def reached(parts: DataFrame, by: str) -> DataFrame:
+        """The first ``by`` of each group at which the running sum reaches ``wanted``, and the sum before it."""
+        summed = parts.withColumn("sum", F.sum("n").over(Window.partitionBy(group).orderBy(by)))
+        return summed.withColumn("before", F.col("sum") - F.col("n")).where("before < wanted AND sum >= wanted")
+
+    stretches = counts.groupBy(group, "stretch").agg(F.sum("n").alias("n")).join(wanted, group)
+    inside = reached(stretches, "stretch").select(group, "stretch", (F.col("wanted") - F.col("before")).alias("wanted"))
+    return reached(counts.join(inside, [group, "stretch"]), value).select(group, F.col(value).alias(name))

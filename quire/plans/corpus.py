@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quire.operators import counting, retrieval
 from quire.sources import listing as listing_src
 from quire.sources.tables import read_table
-from quire.sources.text_files import folder_documents, folder_lines
+from quire.sources.text_files import folder_documents, folder_listing
 
 # Query used when a job is run without one: a rare term, a common one and one in between.
 DEFAULT_QUERY = "quesuldim Roum of irdak"
@@ -46,10 +46,13 @@ def corpus_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_of(corpus_files(spark, tables_dir))
 
 
-def folder_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The weighted index of a folder of text files, the same as that of their listing."""
-    n_docs = listing_src.corpus_size(folder_documents(spark, folder)).scalar()
-    return counting.weigh(counting.doc_word_count(counting.tokenize(folder_lines(spark, folder))), n_docs)
+def folder_index(spark: SparkSession, *folders: str) -> DataFrame:
+    """The weighted index of the text files below one or more folders, as of one corpus.
+
+    Hidden files are skipped, and documents are counted from the same set of files.
+    """
+    n_docs = listing_src.corpus_size(folder_documents(spark, *folders)).scalar()
+    return counting.weigh(counts_of(listing_src.visible_files(folder_listing(spark, *folders))), n_docs)
 
 
 def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

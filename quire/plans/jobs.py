@@ -26,6 +26,7 @@ from quire.operators.ordering import score_order
 from quire.plans.corpus import DEFAULT_QUERY, corpus_files, counts_of, index_of
 from quire.session import fresh_dir
 from quire.sinks import text as sink
+from quire.sources.text_import import Imported, import_text
 
 
 def _folders(spark: SparkSession, out_dir: str | None, label: str, names: list[str]) -> dict[str, str]:
@@ -106,3 +107,13 @@ def rank_job(
     ranked = retrieval.rank(scores)
     sink.export_scores(ranked, folders["output"], order=[F.col("pos")])
     return ranked
+
+
+def rank_saved_scores(spark: SparkSession, path: str) -> Imported:
+    """Rank the doc<TAB>score lines of an earlier search, read from the text files at ``path``.
+
+    Every valid line is ranked, equal ones each: (pos, doc_id, score). Lines without a
+    number after their last TAB are returned as ``rejected``.
+    """
+    saved = import_text(spark, path, "score")
+    return Imported(rows=retrieval.rank(saved.rows), rejected=saved.rejected)

@@ -1,7 +1,9 @@
 """Folders of text files as a corpus, without a listing table.
 
-A document is one distinct base name among the visible files below the folder, as in a
-listing. Lines are read by Spark's text source, so one large file is split across tasks.
+The files below the folders take the form of a listing, so documents, lines and terms are
+those of any other corpus: files with equal base names form one document, and bytes decode
+in the same way, byte-order marks included. A file is read by one task and may hold up to
+2 GB.
 """
 
 from __future__ import annotations
@@ -11,25 +13,36 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import base_name, decode_utf8, is_hidden_name
+from quire.functions.text import base_name, is_hidden_name
 
 
-def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One (doc_id, line) row per line of the visible files below ``folder``."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    # Spark gives the name as part of a URI, where '+' stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("doc_id"), decode_utf8(F.col("value").cast("binary")).alias("line")).where(
-        ~is_hidden_name(F.col("doc_id"))
+def _files(spark: SparkSession, folders: tuple[str, ...]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(folders))
+
+
+def folder_listing(spark: SparkSession, *folders: str) -> DataFrame:
+    """The files below one or more ``folders`` that hold anything, in listing form.
+
+    ``file_id`` is a hash of the path.
+    """
+    files = _files(spark, folders)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(None).cast("bigint").alias("collection_id"),
+        "path",
+        F.lit(False).alias("is_dir"),
+        "length",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
     )
 
 
-def folder_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible files below ``folder``: (path, doc_id).
+def folder_documents(spark: SparkSession, *folders: str) -> DataFrame:
+    """The visible files below the folders, empty ones included: (path, doc_id).
 
-    They come from the listing that Spark's driver makes for any scan, because scans
-    themselves skip empty files, which are documents too.
+    Scans skip empty files, which are documents too. So they come from the list of files
+    that Spark's driver makes for the scan.
     """
-    paths = spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles()
+    paths = _files(spark, folders).inputFiles()
     files = spark.createDataFrame([(unquote(p),) for p in paths], "path STRING")
     return files.withColumn("doc_id", base_name(F.col("path"))).where(~is_hidden_name(F.col("doc_id")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAIR_LINE = r"(?s)\A(.*)#####(.*)\t([^\t]*)\z"
-SCORE_LINE = r"(?s)\A(.*)\t([^\t]*)\z"
+SCORE_LINE = r"(?s)\A(.*)\t([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\z"
 VALUE_TYPES = {"cnt": "bigint", "tf": "double", "tfidf": "double"}
 
 
