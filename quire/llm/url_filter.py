@@ -15,7 +15,7 @@ from quire.llm.components import connected_components
 from quire.llm.decontaminate import LOWER, UPPER
 from quire.llm.staging import stage
 
-ADDRESS = r"://([^/?#]*)([^?#]*)"
+ADDRESS = r"://([^/?#]*)([^?#]*)(\?[^#]+)?"
 CANONICAL = r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 REFRESH = r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 TARGET = r"(?i)\b(?:href|url)\s*=\s*[\"']?([^\"'\s>]+)"
@@ -31,22 +31,46 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken, as a browser does before it asks for a page."""
+
+    def step(taken: Column, part: Column) -> Column:
+        above = F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(0)))
+        return F.when(part == "..", above).when(part == ".", taken).otherwise(F.concat(taken, F.array(part)))
+
+    parts = F.split(F.regexp_replace(path, "^/", ""), "/")
+    taken = F.aggregate(parts, F.array().cast("array<string>"), step)
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(taken, "/"))).otherwise(path)
+
+
 def plain_address(url: Column) -> Column:
     """The address that a URL's variants conventionally redirect to.
 
-    Scheme, ``www.``, query, fragment and a final slash make no difference.
+    Scheme, ``www.``, fragment and a final slash make no difference. The query does:
+    ``item?id=1`` and ``item?id=2`` are different pages.
     """
     host = F.regexp_replace(host_of(url), r"^www\.", "")
-    return F.when(host != "", F.concat(F.lit("https://"), host, F.regexp_replace(path_of(url), "/+$", "")))
+    path = F.regexp_replace(without_dots(path_of(url)), "/+$", "")
+    return F.when(host != "", F.concat(F.lit("https://"), host, path, F.regexp_extract(url, ADDRESS, 3)))
 
 
 def declared_targets(url: Column, html: Column) -> Column:
-    """Addresses that a page names as canonical or refreshes to; relative ones need a leading slash."""
+    """Addresses that a page names as canonical or refreshes to, relative ones resolved against its own."""
+    scheme = F.concat(F.substring_index(url, "://", 1), F.lit(":"))
+    site = F.concat(scheme, F.lit("//"), host_of(url))
+    folder = F.concat(site, F.lit("/"), F.regexp_replace(path_of(url), "^/|[^/]*$", ""))
 
     def absolute(tag: str) -> Column:
-        target = F.regexp_extract(F.regexp_extract(html, tag, 0), TARGET, 1)
-        site = F.concat(F.substring_index(url, "://", 1), F.lit("://"), host_of(url))
-        return F.when(target.contains("://"), target).when(target.startswith("/"), F.concat(site, target))
+        target = F.regexp_replace(F.regexp_extract(F.regexp_extract(html, tag, 0), TARGET, 1), "&amp;", "&")
+        return (
+            F.when((target == "") | (host_of(url) == "") & ~target.contains("://"), F.lit(None))
+            .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))  # mail addresses, scripts
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.rlike("^[?#]"), F.concat(site, path_of(url), target))
+            .otherwise(F.concat(folder, target))
+        )
 
     return F.array(absolute(CANONICAL), absolute(REFRESH))
 
@@ -78,7 +102,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]]) -> Data
     ``rules`` are (verdict, host, path) with the verdict ``allow`` or ``block``. Aliases
     are connected by redirects and canonical links, also by way of addresses that are
     not in ``pages``. A page without a rule is allowed if any alias is, else blocked if
-    any alias is, else allowed. Null URLs have an empty host and path and no alias.
+    any alias is, else allowed. Null URLs have an empty host and path and no alias. Pages
+    that differ in their query are aliases only if a link joins them.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null without one) and ``verdict``.
     """

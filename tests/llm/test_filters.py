@@ -108,6 +108,21 @@ def test_url_rules_and_aliases(spark):
     }
 
 
+def test_aliases_by_relative_links_and_queries(spark):
+    rules = [("block", "bad.com", "/")]
+    link = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://shop.net/item?id=1", link.format("//bad.com/1")), (2, "http://shop.net/item?id=2", ""),
+        (3, "http://shop.net/list/a/b.html", link.format("../../item?id=1&amp;x=")), (4, "http://shop.net/item?id=1&x=", link.format("?id=1")),
+        (5, "http://shop.net/list/page1.html", link.format("page2.html")), (6, "https://www.shop.net/list/page2.html#top", link.format("http://bad.com/2")),
+        (7, "http://shop.net/mail", link.format("mailto:a@bad.com")), (8, "http://shop.net", link.format("x")), (9, "http://shop.net/x/", link.format("//bad.com")),
+        (10, None, link.format("/x")), (11, "no address", link.format("x")), (12, "http://shop.net/item?", ""), (13, "http://shop.net/..", link.format("./list/./page2.html")),
+    ]
+    found = filter_urls(spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING"), rules).collect()
+    assert sorted(r.page_id for r in found if r.verdict == "block") == [1, 3, 4, 5, 6, 8, 9, 13]
+    assert len(found) == len(pages)
+
+
 def test_knapsack_comes_closest_to_its_budget():
     lengths, counts = [7, 12, 31], [2, 3, 1]
     sums = {7 * a + 12 * b + 31 * c for a in range(3) for b in range(4) for c in range(2)}
