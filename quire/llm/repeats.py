@@ -6,6 +6,9 @@ bytes around it; only fragments that occur twice are looked at. Their surroundin
 into an enhanced suffix array, and a scan over its interval tree of common prefixes
 gives every maximal repeat with all its occurrences.
 
+Text that repeats a short string over and over holds the same fragment at every period.
+Its places are filed together, so that such text costs no more than any other.
+
 A fragment of very common text has too many surroundings for one array. Its passages are
 filed again under most of their own bytes, and what is still too common by whole passages.
 """
@@ -31,6 +34,8 @@ FRAGMENT = 48
 ARRAY_BYTES = 1 << 20
 #: Places in one fragment group; those of a larger one are filed again.
 GROUP = 4000
+#: Starts of periodic text that are filed as one place.
+RUN = 2 * PASSAGE
 #: Steps from a common fragment at which the longer strings begin that replace it.
 STEP = 44
 
@@ -71,11 +76,25 @@ def fragments(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[chosen[first]].view(np.int64), first, last
 
 
-def suffix_array(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches with neighbours of the same fragment joined, and how many each is made of.
+
+    A joined stretch begins at most ``RUN`` starts after the one before it in the same run.
+    """
+    if not len(hashes):
+        return hashes, first, last, np.zeros(0, np.int64)
+    changed = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    part = (first - first[changed][np.cumsum(changed) - 1]) // RUN
+    begin = np.flatnonzero(changed | np.concatenate([[True], part[1:] != part[:-1]]))
+    after = np.concatenate([begin[1:], [len(hashes)]])
+    return hashes[begin], first[begin], last[after - 1], after - begin
+
+
+def suffix_array(text: np.ndarray, starts: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """``starts`` in the order of their suffixes, and the common prefix of each with the one before.
 
     Ranks by the first 8, 16, 32 ... bytes come from pairs of shorter ranks; the same
-    ranks then give the common prefixes, exact up to twice the passage length.
+    ranks then give the common prefixes. Both are exact up to ``longest`` bytes.
     """
     n = len(text)
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
@@ -86,7 +105,7 @@ def suffix_array(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     while True:
         rank = np.unique(key, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
         ranks.append((length, np.concatenate([rank, np.zeros(1, np.uint64)])))
-        if length > PASSAGE or int(rank.max()) == n:
+        if length >= longest or int(rank.max()) == n:
             break
         ahead = np.zeros(n, np.uint64)
         ahead[: max(n - length, 0)] = rank[length:]
@@ -134,7 +153,7 @@ def repeated_parts(contexts: list[bytes]) -> list[list[tuple[int, int]]]:
     text = np.frombuffer(b"\x00".join(contexts) + b"\x00", dtype=np.uint8)
     owner = np.repeat(np.arange(len(contexts)), lengths + 1)
     starts = np.flatnonzero(begins[owner] + lengths[owner] - np.arange(len(text)) >= PASSAGE)
-    order, common = suffix_array(text, starts)
+    order, common = suffix_array(text, starts, int(lengths.max()))
     before = np.where(order == begins[owner[order]], _DIVERSE, text[order - 1].astype(np.int64))
     change = np.zeros(len(text) + 1, np.int64)
     for size, first, last in maximal_repeats(common, before, PASSAGE):
@@ -154,10 +173,10 @@ def _file_fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys, rows = [], []
         for key, text in zip(batch["key"], batch["text"]):
-            rows.append(fragments(np.frombuffer(text, dtype=np.uint8)))
+            rows.append(runs(*fragments(np.frombuffer(text, dtype=np.uint8))))
             keys += [key] * len(rows[-1][0])
-        found = [np.concatenate(x) for x in zip(*rows)] if rows else [[], [], []]
-        yield pd.DataFrame({"key": keys, "fragment": found[0], "first": found[1], "last": found[2]})
+        found = [np.concatenate(x) for x in zip(*rows)] if rows else [[], [], [], []]
+        yield pd.DataFrame({"key": keys, "fragment": found[0], "first": found[1], "last": found[2], "times": found[3]})
 
 
 def _file_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,13 +190,13 @@ def _file_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
             raw = np.frombuffer(text, dtype=np.uint8)
             short, long = window_hashes(raw, FRAGMENT).view(np.int64), window_hashes(raw, PASSAGE - STEP + 1).view(np.int64)
-            for w in wanted:
-                first, last = w["first"], w["last"]
-                at = last + int(np.argmax(short[last : first + PASSAGE - FRAGMENT + 1] == w["fragment"]))
+            places = [(w["first"], fragments(raw[w["first"] : w["last"] + PASSAGE])) for w in wanted]
+            for first, last, fragment in [(at + f, at + l, h) for at, found in places for h, f, l in zip(*map(np.ndarray.tolist, found))]:
+                at = last + int(np.argmax(short[last : first + PASSAGE - FRAGMENT + 1] == fragment))
                 for steps in range((at - last) // STEP, (at - first) // STEP + 1):
                     begin = at - steps * STEP
-                    rows.append((key, int(long[begin]), max(first, begin - STEP + 1), min(last, begin)))
-        yield pd.DataFrame(rows, columns=["key", "fragment", "first", "last"])
+                    rows.append((key, int(long[begin]), max(first, begin - STEP + 1), min(last, begin), 1))
+        yield pd.DataFrame(rows, columns=["key", "fragment", "first", "last", "times"])
 
 
 def _file_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,17 +226,13 @@ def _find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def spans(groups: list[dict[bytes, list]]) -> pd.DataFrame:
         found, apart = [], []
         for group in groups:
-            hits = defaultdict(int)
-            if len(group) > 1:  # only strings with a passage that another one seems to have
-                hashes = [np.unique(window_hashes(np.frombuffer(c, dtype=np.uint8), PASSAGE)) for c in group]
-                values, n = np.unique(np.concatenate(hashes), return_counts=True)
-                twice = values[n > 1]
-                for context, own in zip(group, hashes):
-                    hits[context] = int(np.isin(own, twice, assume_unique=True).sum())
             for context, places in group.items():
                 if len(places) > 1:
                     found += [(key, at, at + len(context)) for key, at in places]
-            apart += [(c, places) for c, places in group.items() if hits[c]]
+            if any(len(places) == 1 for places in group.values()):  # only strings with a passage that seems to occur twice
+                hashes = [window_hashes(np.frombuffer(c, dtype=np.uint8), PASSAGE) for c in group]
+                values, n = np.unique(np.concatenate(hashes), return_counts=True)
+                apart += [item for item, own in zip(group.items(), hashes) if np.isin(own, values[n > 1]).any()]
         if apart:
             for (_, places), parts in zip(apart, repeated_parts([c for c, _ in apart])):
                 if len(places) == 1:
@@ -268,18 +283,18 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select("doc_id", F.unhex(F.md5(text)).alias("key"), text.alias("text"))
     long = texts.where(F.length("text") >= PASSAGE).select("key", "text")
-    place = "key BINARY, fragment BIGINT, first INT, last INT"
+    place = "key BINARY, fragment BIGINT, first INT, last INT, times INT"
     filed = long.mapInPandas(_file_fragments, place).dropDuplicates(["key", "fragment", "first"])
     unique = long.groupBy("key").agg(F.first("text").alias("text"))
 
     def groups(places: DataFrame, size: str) -> DataFrame:
-        common = places.groupBy("fragment").agg(F.count("*").alias("n")).where(size).select("fragment")
+        common = places.groupBy("fragment").agg(F.count("*").alias("n"), F.sum("times").alias("times")).where(size).select("fragment")
         return places.join(common, "fragment").select("key", "fragment", "first", "last")
 
     def texts_at(places: DataFrame) -> DataFrame:
         return unique.join(places.groupBy("key").agg(F.collect_list(F.struct("fragment", "first", "last")).alias("wanted")), "key")
 
-    few, many = f"n BETWEEN 2 AND {GROUP}", f"n > {GROUP}"
+    few, many = f"times > 1 AND n <= {GROUP}", f"n > {GROUP}"
     small, large, whole = groups(filed, few), stage(groups(filed, many), "common-fragments"), None
     if not large.isEmpty():
         again = stage(texts_at(large).mapInPandas(_file_again, place), "common-passages")

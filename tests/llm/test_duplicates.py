@@ -130,7 +130,8 @@ def repeated_bytes(texts):
 
 def test_suffix_array_finds_whole_repeats():
     a, b = prose(1, 90).encode(), prose(2, 90).encode()
-    texts = [a, b"x" + a[20:], b + a[:450], b"ab" * 400, b"ba" * 350]
+    c = prose(3, 200).encode()
+    texts = [a, b"x" + a[20:], b + a[:450], b"ab" * 400, b"ba" * 350, b"1" + c[:740] + b"5", b"2" + c[:530] + b"0", b"3" + c[:740] + b"9"]
     found = repeated_parts(texts)
     for parts, mark in zip(found, repeated_bytes(texts)):
         own = np.zeros(len(mark), bool)
@@ -139,11 +140,21 @@ def test_suffix_array_finds_whole_repeats():
         assert (own == mark).all()
 
 
+def test_periodic_text_is_filed_in_few_places():
+    text = np.frombuffer((prose(1, 100) + "over and " * 2000 + prose(2, 100)).encode(), np.uint8)
+    single = repeats.fragments(text)
+    hashes, first, last, times = repeats.runs(*single)
+    assert len(single[0]) > 1900 and len(hashes) < 50 and times.sum() == len(single[0])
+    assert (first[1:] == last[:-1] + 1).all() and (first[0], last[-1]) == (0, len(text) - PASSAGE)
+    assert (last - first).max() < repeats.RUN + PASSAGE
+
+
 def test_remove_repeats(spark):
     shared, other = prose(11, 80), prose(12, 200)
     texts = [
         prose(20, 50) + shared + prose(21, 90), prose(22, 30) + shared + prose(23, 10) + "é" + shared,
         other, other, other[:700] + "!" + other[700:], "la " * 500, prose(24, 5) + "la " * 200, "z" * (PASSAGE + 1), "y" * PASSAGE,
+        prose(25, 30) + "once more, " * 400 + prose(26, 20), prose(27, 60) + "\n".join([prose(28, 25)] * 30),
     ]
     docs, rows = odd_documents(spark, texts)
     raw = [(t or "").encode() for _, t in rows]
