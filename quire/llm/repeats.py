@@ -10,7 +10,8 @@ Text that repeats a short string over and over holds the same fragment at every
 Its places are filed together, so that such text costs no more than any other.
 
 A fragment of very common text has too many surroundings for one array. Its passages are
-filed again under most of their own bytes, and what is still too common by whole passages.
+filed again under most of their own bytes, and what is still too common by whole passages,
+once for all places with the same surroundings.
 """
 
 from __future__ import annotations
@@ -199,6 +200,17 @@ def _file_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["key", "fragment", "first", "last", "times"])
 
 
+def _digest_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The wanted places with a digest of all bytes that their passages cover."""
+    for batch in batches:
+        rows = []
+        for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
+            for w in wanted:
+                context = hashlib.md5(text[w["first"] : w["last"] + PASSAGE]).digest()
+                rows.append((context, key, w["fragment"], w["first"], w["last"]))
+        yield pd.DataFrame(rows, columns=["context", "key", "fragment", "first", "last"])
+
+
 def _file_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Digest and start of every single passage at the wanted places."""
     for batch in batches:
@@ -299,9 +311,14 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     if not large.isEmpty():
         again = stage(texts_at(large).mapInPandas(_file_again, place), "common-passages")
         small = small.unionByName(groups(again, few))
-        passages = texts_at(groups(again, many)).mapInPandas(_file_passages, "key BINARY, passage BINARY, start INT")
+        slim = "context BINARY, key BINARY, fragment BIGINT, first INT, last INT"
+        places = stage(texts_at(groups(again, many)).mapInPandas(_digest_contexts, slim), "common-contexts")
+        contexts = places.groupBy("context").agg(F.count("*").alias("n"), F.min(F.struct("key", "fragment", "first", "last")).alias("one"))
+        equal = places.join(contexts.where("n > 1").select("context"), "context")
+        passages = texts_at(contexts.select("one.*")).mapInPandas(_file_passages, "key BINARY, passage BINARY, start INT")
         twice = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
         whole = passages.join(twice, "passage").select("key", "start", (F.col("start") + PASSAGE).alias("end"))
+        whole = whole.unionByName(equal.select("key", F.col("first").alias("start"), (F.col("last") + PASSAGE).alias("end")))
     found = (
         texts_at(small)
         .mapInPandas(_cut_contexts, "key BINARY, fragment BIGINT, context BINARY, starts ARRAY<INT>")
