@@ -296,7 +296,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     texts = docs.select("doc_id", F.unhex(F.md5(text)).alias("key"), text.alias("text"))
     long = texts.where(F.length("text") >= PASSAGE).select("key", "text")
     place = "key BINARY, fragment BIGINT, first INT, last INT, times INT"
-    filed = long.mapInPandas(_file_fragments, place).dropDuplicates(["key", "fragment", "first"])
+    filed = stage(long.mapInPandas(_file_fragments, place).dropDuplicates(["key", "fragment", "first"]), "fragments")
     unique = long.groupBy("key").agg(F.first("text").alias("text"))
 
     def groups(places: DataFrame, size: str) -> DataFrame:
@@ -307,7 +307,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
         return unique.join(places.groupBy("key").agg(F.collect_list(F.struct("fragment", "first", "last")).alias("wanted")), "key")
 
     few, many = f"times > 1 AND n <= {GROUP}", f"n > {GROUP}"
-    small, large, whole = groups(filed, few), stage(groups(filed, many), "common-fragments"), None
+    small, large, whole = groups(filed, few), groups(filed, many), None
     if not large.isEmpty():
         again = stage(texts_at(large).mapInPandas(_file_again, place), "common-passages")
         small = small.unionByName(groups(again, few))
