@@ -1,8 +1,10 @@
 """Licence scan: a trained paragraph classifier whose finds are confirmed by templates.
 
 A softmax regression over hashed word n-grams tells licence families and ordinary prose
-apart. It learns from damaged copies of each family's usual notices and from paragraphs
-of the corpus itself. How sure it must be is set on paragraphs that it has not seen.
+apart. It learns from damaged copies of each family's usual notices, alone and in pairs,
+and from paragraphs of the corpus itself. How sure it must be is set on paragraphs that
+it has not seen. Templates only confirm a family that the classifier proposes; a notice
+without a confirmed family is of an unknown licence.
 """
 
 from __future__ import annotations
@@ -99,6 +101,8 @@ COPIES, PROSE = 60, 4000
 FALSE_ALARMS = 1e-3
 #: Share of damaged notices that must pass it, however alike the prose is.
 PASSED = 0.99
+#: Words on either side of a line break that are read together, for notices that wrap.
+SEAM_WORDS = 12
 #: Part of the shorter one's word pairs that a paragraph and a notice without a name must
 #: share, and how many at least.
 TEMPLATE_OVERLAP, LEAST_PAIRS = 0.6, 4
@@ -154,12 +158,16 @@ class Templates:
 
 @dataclass
 class LicenseModel:
-    """Weights by feature and class (prose last), the limit for a find, and the templates."""
+    """Weights by feature and class (prose last), the limits for a find, and the templates.
+
+    ``limit`` holds for the probability of any licence, ``share`` for a family's part of it.
+    """
 
     weights: np.ndarray
     limit: float
     families: list[str]
     templates: Templates
+    share: float = 0.0
 
     def probabilities(self, paragraphs: Sequence[bytes]) -> np.ndarray:
         grams, owner = paragraph_grams(paragraphs)
@@ -169,17 +177,44 @@ class LicenseModel:
         return sums / sums.sum(axis=1, keepdims=True)
 
     def find(self, paragraphs: Sequence[bytes]) -> list[tuple[int, str, float, float]]:
-        """Paragraph, family, probability and template overlap of each confirmed licence.
+        """Paragraph, family, probability and template overlap of each licence.
 
-        The probability is that of any licence, so a paragraph may state several.
+        A paragraph may state several: each family with a large enough share of the
+        probability counts if its template confirms it. Where none does, a notice by its
+        wording is of an unknown licence.
         """
         shares = self.probabilities(paragraphs)
         found = []
         for i in np.flatnonzero(1 - shares[:, -1] > self.limit):
-            for family, overlap in self.templates.confirm(paragraphs[i]).items():
-                found.append((int(i), family, float(1 - shares[i, -1]), overlap))
+            stated = float(1 - shares[i, -1])
+            proposed = {f for f, p in zip(self.families, shares[i]) if p >= self.share * stated}
+            confirmed = self.templates.confirm(paragraphs[i])
+            families = {f: overlap for f, overlap in confirmed.items() if f in proposed and f != "unknown"}
+            if confirmed and not families:
+                families = {"unknown": max(confirmed.values())}
+            found += [(int(i), family, stated, overlap) for family, overlap in families.items()]
         return found
 
+    def find_in_lines(self, lines: Sequence[bytes]) -> list[tuple[int, str, float, float]]:
+        """Like ``find`` for the lines of a text; a notice may go on in the next line.
+
+        What two lines state together counts where neither states it alone, and replaces
+        an unknown licence in either.
+        """
+        breaks = [i for i in range(len(lines) - 1) if lines[i].strip() and lines[i + 1].strip()]
+        seams = [b" ".join(lines[i].rsplit(None, SEAM_WORDS)[-SEAM_WORDS:] + lines[i + 1].split(None, SEAM_WORDS)[:SEAM_WORDS]) for i in breaks]
+        found = self.find([*lines, *seams])
+        single = {(i, family): (i, family, *rest) for i, family, *rest in found if i < len(lines)}
+        stated = {i for i, _ in single}
+        for i, family, *rest in found:
+            at = breaks[i - len(lines)] if i >= len(lines) else None
+            if at is None or any((j, family) in single for j in (at, at + 1)) or family == "unknown" and stated & {at, at + 1}:
+                continue
+            single[at, family] = (at, family, *rest)
+            for j in (at, at + 1):
+                single.pop((j, "unknown"), None) if family != "unknown" else None
+        return sorted(single.values())
+
 
 def damaged(notice: str, rng: np.random.Generator) -> bytes:
     """``notice`` without about a tenth of its words."""
@@ -187,6 +222,12 @@ def damaged(notice: str, rng: np.random.Generator) -> bytes:
     return " ".join([w for w in words if rng.random() > 0.1] or words).encode()
 
 
+def pair_of_notices(notices: dict[str, Sequence[str]], families: list[str], rng: np.random.Generator) -> tuple[bytes, list[int]]:
+    """Damaged notices of two families in one paragraph, and the families' numbers."""
+    both = [int(k) for k in rng.choice(len(families), 2, replace=False)]
+    return b" or ".join(damaged(notices[families[k]][rng.integers(len(notices[families[k]]))], rng) for k in both), both
+
+
 def train_licenses(prose: Sequence[str], notices: dict[str, Sequence[str]] = NOTICES, epochs: int = 8) -> LicenseModel:
     """A classifier from damaged notices and ordinary paragraphs, half of them held back.
 
@@ -197,11 +238,14 @@ def train_licenses(prose: Sequence[str], notices: dict[str, Sequence[str]] = NOT
     families = list(notices)
     templates = Templates(notices, NAMES)
     ordinary = [p for p in (p.encode("utf-8", "replace") for p in prose) if not templates.confirm(p)]
-    texts, classes = ordinary[::2], [len(families)] * len(ordinary[::2])
+    texts, classes = ordinary[::2], [[len(families)]] * len(ordinary[::2])
     for k, family in enumerate(families):
         for notice in notices[family]:
             texts += [notice.encode()] + [damaged(notice, rng) for _ in range(COPIES - 1)]
-            classes += [k] * COPIES
+            classes += [[k]] * COPIES
+    pairs = [pair_of_notices(notices, families, rng) for _ in range(8 * COPIES * len(families))]
+    texts += [text for text, _ in pairs[::2]]
+    classes += [both for _, both in pairs[::2]]
     grams, owner = paragraph_grams(texts)
     rows = np.split(grams[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
     weights = np.zeros((FEATURES, len(families) + 1))
@@ -212,9 +256,12 @@ def train_licenses(prose: Sequence[str], notices: dict[str, Sequence[str]] = NOT
                 sums = weights[rows[i]].sum(axis=0) * scale
                 shares = np.exp(sums - sums.max())
                 shares /= shares.sum()
-                shares[classes[i]] -= 1.0
+                shares[classes[i]] -= 1.0 / len(classes[i])
                 np.subtract.at(weights, rows[i], 0.5 * scale * shares)
     model = LicenseModel(np.ascontiguousarray(weights.T), 0.5, families, templates)
+    whole = [(t, both) for t, both in pairs[1::2] if {families[k] for k in both} - {"unknown"} <= templates.confirm(t).keys()]
+    weaker = [row[both].min() / (1 - row[-1]) for row, (_, both) in zip(model.probabilities([t for t, _ in whole]), whole)]
+    model.share = float(np.quantile(weaker, 1 - PASSED))
     unseen = ordinary[1::2]
     if unseen:
         again = [damaged(n, rng) for f in families for n in notices[f] for _ in range(COPIES)]
@@ -225,7 +272,7 @@ def train_licenses(prose: Sequence[str], notices: dict[str, Sequence[str]] = NOT
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licences stated in the paragraphs (lines) of each whole text of ``docs``.
+    """Licences stated in the lines of each whole text of ``docs``, also across a line break.
 
     ``docs`` needs ``doc_id`` and ``text``. Ordinary prose is learned from about
     ``PROSE`` paragraphs of the corpus, one from each of as many documents. Notices of
@@ -247,13 +294,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found: list[list[dict]] = [[] for _ in range(len(batch))]
             for start, texts in chunks(batch["text"]):
-                split = [t.split(b"\n") for t in texts]
-                firsts = np.cumsum([0] + [len(s) for s in split])
-                for i, family, share, overlap in model.value.find([p for s in split for p in s]):
-                    doc = int(np.searchsorted(firsts, i, side="right")) - 1
-                    found[start + doc].append(
-                        {"line": i - int(firsts[doc]), "license": family, "probability": share, "overlap": overlap}
-                    )
+                for doc, text in enumerate(texts, start):
+                    found[doc] = [
+                        {"line": i, "license": family, "probability": share, "overlap": overlap}
+                        for i, family, share, overlap in model.value.find_in_lines(text.split(b"\n"))
+                    ]
             licenses = [sorted({m["license"] for m in f}) for f in found]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "licenses": licenses, "matches": found})
 
