@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import parse_query, query_term_array
-from quire.operators.ordering import first_in_order, first_per_group, number_in_order, score_order
+from quire.operators.ordering import first_in_order, number_in_order, score_order
 
 
 def query_term_filter(q: str | None):
@@ -79,21 +79,3 @@ def query_terms(queries: DataFrame, key: str, text: str = "query_text") -> DataF
         .groupBy(key, "term")
         .agg(F.count(F.lit(1)).alias("qtf"))
     )
-
-
-def search_many(index: DataFrame, queries: DataFrame, key: str, text: str = "query_text") -> DataFrame:
-    """Scores of many queries at once: (key, doc_id, score).
-
-    ``queries`` should hold each distinct query once; the join on ``term`` sends every
-    posting of a query term to the query, and the sum is partially aggregated before
-    the shuffle on (key, doc_id).
-    """
-    terms = query_terms(queries, key, text)
-    matches = terms.join(index.select("term", "doc_id", "tfidf"), "term")
-    weighted = matches.withColumn("w", F.col("tfidf") * F.col("qtf"))
-    return weighted.groupBy(key, "doc_id").agg(exact_sum().alias("score"))
-
-
-def top_k_many(scores: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` best documents of every query: (key, pos, doc_id, score)."""
-    return first_per_group(scores, [key], score_order(), k).select(key, "pos", "doc_id", "score")

@@ -11,13 +11,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
-    # Re-plan at run time: coalesce small shuffle partitions, split skewed join partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-}
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is configured."""

@@ -90,11 +90,6 @@ def corpus_lines(files: DataFrame) -> DataFrame:
     return file_lines(files).select("doc_id", "line")
 
 
-def corpus_documents(files: DataFrame) -> DataFrame:
-    """One row per document (distinct base name of a visible file)."""
-    return files.select("doc_id").distinct()
-
-
 def corpus_size(files: DataFrame) -> DataFrame:
     """One row, ``n_docs``: distinct visible base names, empty files included.
 
