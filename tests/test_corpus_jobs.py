@@ -263,6 +263,19 @@ def test_block_kernel_chunks_agree(monkeypatch):
         check(sim._block_scores(pdf, 3))
 
 
+def test_neighbours_shuffle_each_posting_once_for_any_number_of_blocks(spark):
+    from quire.operators.similarity import nearest_neighbours
+
+    rows = [(f"d{i}", t, float(1 + i % 3)) for i in range(9) for t in ("common", f"mid{i % 4}", f"own{i}")]
+    index = spark.createDataFrame(rows, "doc_id string, term string, tfidf double")
+    one, many = (nearest_neighbours(index, 9, 2, block_docs=n) for n in (9, 1))
+    # No row is repeated for each block that it meets.
+    assert "Generate" not in many._jdf.queryExecution().optimizedPlan().toString()
+    key = lambda r: (r.doc_id, r.pos, r.other_doc_id, round(r.cosine, 9))
+    assert sorted(map(key, one.collect())) == sorted(map(key, many.collect()))
+    assert one.count() == 18
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_near_duplicates_meet_their_bounds(spark, scale):
     sets = {}
