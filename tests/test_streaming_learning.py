@@ -74,6 +74,22 @@ def test_client_rate_alerts_match_batch_counts(spark, scratch):
     assert got == sorted((c, m, k) for (c, m), k in counts.items() if k >= 5)
 
 
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_alerts_so_far_are_not_broadcast_for_each_batch(spark):
+    from quire.streaming.requests import raised_alerts
+
+    schema = "client_id BIGINT, window_start TIMESTAMP_NTZ"
+    minutes = spark.sql("SELECT id, TIMESTAMP_NTZ '2026-01-01 00:00:00' FROM range(4)").toDF("client_id", "window_start")
+    nameless = spark.sql("SELECT CAST(NULL AS BIGINT), TIMESTAMP_NTZ '2026-01-01 00:00:00'").toDF("client_id", "window_start")
+    before = minutes.where("client_id < 2").union(nameless).to(spark.createDataFrame([], schema).schema)
+    found = raised_alerts(minutes.union(nameless), before)
+    assert "Broadcast" not in physical_plan(found)
+    assert sorted(r.client_id for r in found.collect()) == [2, 3]
+
+
 def test_term_counts_resume(spark, scratch):
     t = pq.read_table(f"{tables('sf0.1')}/doc_changes.parquet").sort_by("received_at")
     import os
