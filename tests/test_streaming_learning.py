@@ -90,6 +90,17 @@ def test_alerts_so_far_are_not_broadcast_for_each_batch(spark):
     assert sorted(r.client_id for r in found.collect()) == [2, 3]
 
 
+def test_stored_keys_are_not_broadcast_for_each_batch(spark, scratch):
+    from quire.streaming.common import unseen_rows
+
+    rows = spark.range(6).selectExpr("id AS request_id", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS received_at")
+    stored = rows.where("request_id < 4").selectExpr("request_id", "DATE '2026-01-01' AS day", "0 AS batch_id")
+    stored.write.partitionBy("day", "batch_id").parquet(f"{scratch}/keys")
+    found = unseen_rows(rows.union(rows), "request_id", scratch, 1)
+    assert "Broadcast" not in physical_plan(found)
+    assert sorted(r.request_id for r in found.collect()) == [4, 5]
+
+
 def test_term_counts_resume(spark, scratch):
     t = pq.read_table(f"{tables('sf0.1')}/doc_changes.parquet").sort_by("received_at")
     import os
