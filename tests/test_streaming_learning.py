@@ -81,11 +81,8 @@ def physical_plan(df):
 def test_alerts_so_far_are_not_broadcast_for_each_batch(spark):
     from quire.streaming.requests import raised_alerts
 
-    schema = "client_id BIGINT, window_start TIMESTAMP_NTZ"
-    minutes = spark.sql("SELECT id, TIMESTAMP_NTZ '2026-01-01 00:00:00' FROM range(4)").toDF("client_id", "window_start")
-    nameless = spark.sql("SELECT CAST(NULL AS BIGINT), TIMESTAMP_NTZ '2026-01-01 00:00:00'").toDF("client_id", "window_start")
-    before = minutes.where("client_id < 2").union(nameless).to(spark.createDataFrame([], schema).schema)
-    found = raised_alerts(minutes.union(nameless), before)
+    now = spark.range(5).selectExpr("nullif(id, 4) AS client_id", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS window_start")
+    found = raised_alerts(now, now.where("client_id < 2 OR client_id IS NULL"))
     assert "Broadcast" not in physical_plan(found)
     assert sorted(r.client_id for r in found.collect()) == [2, 3]
 
