@@ -83,9 +83,10 @@ def refill_empty(vectors: DataFrame, assignment: DataFrame, k: int) -> DataFrame
 
 def kmeans(vectors: DataFrame, k: int = 8, max_iterations: int = 200) -> DataFrame:
     """(doc_id, cluster) at a stable point of spherical k-means (cluster in 0..k-1)."""
-    assignment = refill_empty(vectors, seed(vectors, k), k).checkpoint(eager=True)
+    assignment = refill_empty(vectors, seed(vectors, k).checkpoint(eager=True), k).checkpoint(eager=True)
     for _ in range(max_iterations):
-        new = refill_empty(vectors, reassign(vectors, assignment), k).checkpoint(eager=True)
+        # Written before the empty clusters are looked for, so that it is worked out once.
+        new = refill_empty(vectors, reassign(vectors, assignment).checkpoint(eager=True), k).checkpoint(eager=True)
         moved = new.join(assignment.withColumnRenamed("cluster", "_old"), "doc_id").where(
             F.col("cluster") != F.col("_old")
         ).count()

@@ -151,6 +151,18 @@ def test_document_clusters_reach_a_stable_point(spark):
         assert cos[own] >= max(cos.values()) - 1e-9
 
 
+def test_clusters_are_worked_out_once_for_each_round(spark, monkeypatch):
+    from quire.operators import clustering
+
+    plans, refill = [], clustering.refill_empty
+    monkeypatch.setattr(clustering, "refill_empty", lambda v, a, k: plans.append(physical_plan(a)) or refill(v, a, k))
+    vectors = spark.range(6).selectExpr("concat('d', id) AS doc_id", "concat('t', id % 2) AS term", "1.0D AS weight")
+    clusters = {r.doc_id: r.cluster for r in clustering.kmeans(vectors, 2).collect()}
+    assert len(clusters) == 6 and set(clusters.values()) == {0, 1}
+    # Empty clusters are looked for in stored rows, not by joining all vectors again.
+    assert len(plans) > 1 and not any("Exchange" in p for p in plans)
+
+
 @pytest.mark.parametrize("scale", ["sf0.1"])
 def test_topic_classifier_meets_accuracy_floor(spark, scale, scratch):
     predicted = learning.topic_classifier(spark, tables(scale), scratch)
