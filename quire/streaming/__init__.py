@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the request log and the change feed.
 
-Every job reads its table as a file stream in arrival order (one file per trigger),
+Every job reads its table as a file stream in arrival order (many small files at a time),
 and hands each micro-batch to ``foreachBatch``, which leaves out rows whose ids are
 stored with earlier batches. A batch writes its partial results into its own folder
 ``<out>/<part>/batch_id=<n>``; replaying a batch after a restart rewrites that same

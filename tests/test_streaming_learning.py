@@ -98,6 +98,15 @@ def test_stored_keys_are_not_broadcast_for_each_batch(spark, scratch):
     assert sorted(r.request_id for r in found.collect()) == [4, 5]
 
 
+def test_small_files_of_a_table_share_a_batch(spark, scratch):
+    from quire.streaming.common import read_batches, stream_table
+
+    spark.read.parquet(f"{tables('sf0.001')}/search_requests.parquet").repartition(6).write.parquet(f"{scratch}/search_requests.parquet")
+    query_counts(stream_table(spark, scratch, "search_requests"), f"{scratch}/out")
+    partials = read_batches(spark, f"{scratch}/out", "partials", "window_start TIMESTAMP_NTZ, client_id BIGINT, n BIGINT")
+    assert partials.select("batch_id").distinct().count() == 1
+
+
 def test_term_counts_resume(spark, scratch):
     t = pq.read_table(f"{tables('sf0.1')}/doc_changes.parquet").sort_by("received_at")
     import os
