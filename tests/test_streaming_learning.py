@@ -107,6 +107,16 @@ def test_small_files_of_a_table_share_a_batch(spark, scratch):
     assert partials.select("batch_id").distinct().count() == 1
 
 
+def test_small_change_files_rewrite_the_index_once(spark, scratch):
+    from quire.streaming.changes import streaming_index_update
+
+    for name in ("corpus_files", "doc_changes"):
+        spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet").repartition(4).write.parquet(f"{scratch}/{name}.parquet")
+    streaming_index_update(spark, scratch, f"{scratch}/out")
+    # One for the listing's index, one for all changes.
+    assert spark.read.parquet(f"{scratch}/out/index/commits").count() == 2
+
+
 def test_term_counts_resume(spark, scratch):
     t = pq.read_table(f"{tables('sf0.1')}/doc_changes.parquet").sort_by("received_at")
     import os
