@@ -95,6 +95,23 @@ def listing(spark, texts):
     return visible_files(spark.createDataFrame(made, schema))
 
 
+@pytest.mark.parametrize("short", [1, 2, 4])
+def test_phrases_of_any_length_are_counted_alike(spark, monkeypatch, short):
+    from quire.operators import phrases
+
+    monkeypatch.setattr(phrases, "SHORT", short)
+    text = "a b a b a b c d e f g a b\na b c\n"
+    files = spark.createDataFrame([(1, "x", text.encode()), (2, "y", b"b c d e f g")], "file_id LONG, doc_id STRING, content BINARY")
+    files = files.selectExpr("file_id", "CAST(NULL AS LONG) AS collection_id", "doc_id AS path", "doc_id", "content")
+    asked = ["a b", "a b a", "b c", "a b a b", "a b c d e f", "b c d e f g", "g a b a"]
+    found = phrases.phrase_hits(files, phrases.query_phrases(spark.createDataFrame([(q,) for q in asked], "query_text STRING")))
+    lines = [("x", line.split()) for line in text.splitlines()] + [("y", "b c d e f g".split())]
+    want = Counter(
+        (q, doc) for q in asked for doc, terms in lines for i in range(len(terms)) if terms[i : i + len(q.split())] == q.split()
+    )
+    assert {(r.phrase, r.doc_id): r.n_hits for r in found.collect()} == want
+
+
 def test_overlapping_and_broken_phrases(spark):
     from quire.operators.phrases import phrase_hits, query_phrases
 
