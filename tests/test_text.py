@@ -63,6 +63,11 @@ def test_split_lines(spark):
         assert got[i] == expected
 
 
+def test_lines_are_cut_without_patterns(spark):
+    plan = spark.range(1).select(split_lines(F.lit("a").cast("string"))).select("*")._jdf.queryExecution().analyzed().toString()
+    assert "regexp" not in plan and "\\r\\n|" not in plan and "\r\n|" not in plan
+
+
 def test_decode_replaces_each_maximal_invalid_sequence(spark):
     cases = [b"caf\xe9 ok", b"\xf0\x9f\x98", b"\xe2\x82x", b"\xed\xa0\x80", b"\xef\xbb\xbfabc", None]
     df = spark.createDataFrame([(i, bytearray(b) if b is not None else None) for i, b in enumerate(cases)], "i int, b binary")
