@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from quire.operators.store import POSTINGS_SCHEMA, save_index
 from quire.sources.listing import visible_files
 from quire.sources.tables import SCHEMAS
 from quire.plans import corpus, index, jobs
@@ -43,6 +44,20 @@ def test_import_handles_awkward_terms_and_rejects_bad_lines(spark):
     assert parsed.rejected_count() == 2
 
 
+def test_stored_index_is_sorted_once_for_its_three_folders(spark, scratch, monkeypatch):
+    rows = [("b", "y", 1, 1.0, 2, 0.5), ("a", "x", 2, 1.25, 1, 0.75), ("b", "x", 3, 1.5, 2, 1.0)]
+    postings = spark.createDataFrame(rows, POSTINGS_SCHEMA)
+    save_index(postings, spark.createDataFrame([(2,)], "n_docs bigint"), f"{scratch}/index")
+    sorts = []
+    ranged = type(postings).repartitionByRange
+    monkeypatch.setattr(type(postings), "repartitionByRange", lambda df, *by: sorts.append(by) or ranged(df, *by))
+    index.index_export_text(spark, "", f"{scratch}/index", scratch)
+    assert len(sorts) == 1
+    assert part_lines(spark, f"{scratch}/counts") == ["a#####x\t2", "b#####x\t3", "b#####y\t1"]
+    assert part_lines(spark, f"{scratch}/tf") == ["a#####x\t1.25", "b#####x\t1.5", "b#####y\t1.0"]
+    assert part_lines(spark, f"{scratch}/tfidf") == ["a#####x\t0.75", "b#####x\t1.0", "b#####y\t0.5"]
+
+
 def test_export_refuses_existing_folder_and_unreadable_names(spark, scratch):
     rows = spark.createDataFrame([("t", "#bad", 1.0)], "term string, doc_id string, tfidf double")
     with pytest.raises(ExportError):
