@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PAIR_LINE = r"(?s)\A(.*)#####(.*)\t([^\t]*)\z"
 SCORE_LINE = r"(?s)\A(.*)\t([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\z"
 VALUE_TYPES = {"cnt": "bigint", "tf": "double", "tfidf": "double"}
 
@@ -32,14 +31,14 @@ class Imported:
 def parse_pair_lines(lines: DataFrame, value: str = "tfidf") -> Imported:
     """Parse a ``line`` column into (term, doc_id, <value>); unparsable lines go to ``rejected``."""
     kind = VALUE_TYPES[value]
-    line = F.col("line")
-    parsed = lines.select(
+    text, number, doc_id = F.col("line"), F.substring_index("line", "\t", -1), F.substring_index("key", "#####", -1)
+    key = F.when(text.contains("\t"), F.left(text, F.length(text) - F.length(number) - 1))
+    keyed = lines.select("line", key.alias("key"), number.try_cast(kind).alias(value))
+    parsed = keyed.select(
         "line",
-        F.when(line.rlike(PAIR_LINE), F.regexp_extract(line, PAIR_LINE, 1)).alias("term"),
-        F.when(line.rlike(PAIR_LINE), F.regexp_extract(line, PAIR_LINE, 2)).alias("doc_id"),
-        F.when(line.rlike(PAIR_LINE), F.regexp_extract(line, PAIR_LINE, 3))
-        .try_cast(kind)
-        .alias(value),
+        F.when(F.col("key").contains("#####"), F.left("key", F.length("key") - F.length(doc_id) - 5)).alias("term"),
+        doc_id.alias("doc_id"),
+        value,
     )
     ok = F.col("term").isNotNull() & F.col(value).isNotNull()
     return Imported(

@@ -44,6 +44,12 @@ def test_import_handles_awkward_terms_and_rejects_bad_lines(spark):
     assert parsed.rejected_count() == 2
 
 
+def test_import_reads_lines_without_pattern_matching(spark):
+    parsed = parse_pair_lines(spark.createDataFrame([("a#####d\t1.0",)], "line string"), "tfidf")
+    plan = parsed.rows._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "rlike" not in plan and "regexp" not in plan
+
+
 def test_stored_index_is_sorted_once_for_its_three_folders(spark, scratch, monkeypatch):
     rows = [("b", "y", 1, 1.0, 2, 0.5), ("a", "x", 2, 1.25, 1, 0.75), ("b", "x", 3, 1.5, 2, 1.0)]
     postings = spark.createDataFrame(rows, POSTINGS_SCHEMA)
