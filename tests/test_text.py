@@ -88,6 +88,13 @@ def test_double_text_is_shortest_round_trip(spark, value):
         assert text == repr(value)
 
 
+def test_numbers_in_plain_digits_are_not_taken_apart(spark):
+    """Numbers without an exponent are only printed: the steps that take one apart are not part of each row's code."""
+    text = spark.range(1).select(double_text(F.col("id").cast("double")).alias("s"))
+    plan = text._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as double) as string)") <= 3
+
+
 def test_query_terms_split_on_spaces_only(spark):
     assert parse_query("a  b a\t ,") == {"a": 1, "b": 1, "a\t": 1, ",": 1}
     assert parse_query("") == {} and parse_query(None) == {}
