@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quire.plans import batch, changes, corpus, evaluation, reports, requests, similarity
+from quire.sources.tables import SCHEMAS
 from tests import brute
 from tests.brute import skey
 from tests.conftest import tables
@@ -337,3 +338,17 @@ def test_refresh_equals_build_over_merged_listing(spark, scale, scratch):
     want = {k: (old.get(k), new.get(k)) for k in set(old) | set(new) if old.get(k) != new.get(k)}
     got = {(r.term, r.doc_id): (r.old_cnt, r.new_cnt) for r in changes.index_diff(spark, d).collect()}
     assert got == want
+
+
+def test_comparing_indexes_runs_nothing_before_it_is_read(spark, tmp_path):
+    """Merging the feed is part of the result's plan and is not run once more to plan it."""
+    listing = [(1, 1, "/a/x.txt", False, 3, None, bytearray(b"one"))]
+    changes_made = [(1, "/a/x.txt", "modify", None, None, bytearray(b"two"))]
+    for name, rows in (("corpus_files", listing), ("doc_changes", changes_made)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.sparkContext.setJobGroup("comparing", "")
+    try:
+        changes.index_diff(spark, str(tmp_path))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("comparing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
